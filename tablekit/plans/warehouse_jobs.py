@@ -172,3 +172,7 @@ CATALOG_LISTING_SQL = f"SELECT * FROM (VALUES ('{FACT_TABLE}'), ('{SUMMARY_TABLE
 DAILY_EXTREMES_SQL = f"""
 SELECT month_key, day_key, job, max(sal) AS maxsal, min(sal) AS minsal FROM {_PARSED} GROUP BY ALL
 """
+
+FULL_LOAD_SQL = f"SELECT {_FACT} FROM {_PARSED}"
+
+JOB_EXTREMES_SQL = f"SELECT job, max(sal) AS maxsal, min(sal) AS minsal FROM {_PARSED} GROUP BY job"
