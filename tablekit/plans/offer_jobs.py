@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import split_all
+from tablekit.functions.sketches import approx_distinct
 from tablekit.functions.text import composite_key
 from tablekit.operators.cells import (
     bulk_load,
@@ -169,13 +170,13 @@ WHERE reason IS NOT NULL
 def approx_distinct_routes_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct destinations and departures per origin.
 
-    HyperLogLog++ sketches with 1% relative standard deviation are merged
+    HyperLogLog++ sketches (about 1.2% relative standard deviation) are merged
     map-side, so a hot origin never gathers its rows in one task.
     """
     offers = split_offers(offer_lines(spark, data_dir), keep=()).where(F.col("n_fields") >= 4)
     return offers.groupBy("sp").agg(
-        F.approx_count_distinct("ep", 0.01).alias("est_destinations"),
-        F.approx_count_distinct(F.struct("ep", "st"), 0.01).alias("est_departures"),
+        approx_distinct("ep").alias("est_destinations"),
+        approx_distinct(F.struct("ep", "st")).alias("est_departures"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import NUMBER_PADDING
+from tablekit.functions.sketches import approx_distinct
 from tablekit.operators.cells import latest_cells
 from tablekit.operators.ordering import number_within_groups
 from tablekit.plans import _sqltext as q
@@ -132,8 +133,8 @@ GROUP BY b.sno, n.value
 
 
 def approx_distinct_students_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct students per course code (HyperLogLog++, 1% RSD)."""
+    """Estimated distinct students per course code (HyperLogLog++, about 1.2% RSD)."""
     s = scores(spark, data_dir)
     return s.groupBy(course_code(F.col("cno")).alias("cno")).agg(
-        F.approx_count_distinct("sno", 0.01).alias("est_students")
+        approx_distinct("sno").alias("est_students")
     )

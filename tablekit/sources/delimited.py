@@ -128,7 +128,11 @@ def classify_records(
     """
     n = len(fields)
     keep_cols = [c for c in keep if c != col]
-    staged = df.select(*keep_cols, F.col(col), split_dropping_trailing(F.col(col), sep).alias(_PARTS))
+    # The split comes out of a one-element explode. A filter on ``reason``
+    # refers to every field; pushed below a plain projection it would
+    # re-split the line once per reference, but it cannot pass a generator.
+    split = split_dropping_trailing(F.col(col), sep)
+    staged = df.select(*keep_cols, F.col(col), F.explode(F.array(split)).alias(_PARTS))
     parts = F.col(_PARTS)
     typed = typed_fields(parts, fields, null_token)
     bad = None
