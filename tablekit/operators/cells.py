@@ -229,14 +229,18 @@ def bulk_load(spark: SparkSession, staged_path: str, table_path: str) -> None:
 
 
 def split_points(cells: DataFrame, n_ranges: int) -> DataFrame:
-    """Row keys that cut the visible cells into ``n_ranges`` ranges of nearly equal size.
+    """Distinct row keys that cut the visible cells into ``n_ranges`` ranges
+    of nearly equal size.
 
     Visible cells are counted per row key, and each key's number of cells
     before it in byte order is found with a range-partitioned sort plus
     per-partition offsets (see :mod:`tablekit.operators.ordering`). Split
     ``j`` is the first key with at least ``j * n / n_ranges`` cells before
-    it, so each range is within one key's cell count of ``n / n_ranges``.
-    Only one row per split reaches the driver.
+    it: all of them come from one aggregate pass. When one key holds more
+    than a range's share, several splits would fall on it; each of those
+    takes the next key instead (one more small pass each), so the splits
+    stay distinct and every range is within one key's cell count of
+    ``n / n_ranges``. Only one row per pass reaches the driver.
     """
     from tablekit.operators.ordering import running_totals
 
@@ -246,17 +250,17 @@ def split_points(cells: DataFrame, n_ranges: int) -> DataFrame:
     total = per_key.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return spark.createDataFrame([], "split_no int, rowkey string")
-    reached = F.least(
-        F.lit(n_ranges - 1).cast("bigint"),
-        F.floor(F.col("_before") * F.lit(n_ranges) / F.lit(total)).cast("bigint"),
-    )
-    firsts = {
-        r["_reached"]: r["rowkey"]
-        for r in before.groupBy(reached.alias("_reached")).agg(F.min("rowkey").alias("rowkey")).collect()
-    }
-    splits = []
-    for j in range(1, n_ranges):
-        candidates = [firsts[v] for v in sorted(firsts) if v >= j]
-        if candidates:
-            splits.append((j, candidates[0]))
+    reached = [
+        F.min(F.when(F.col("_before") * n_ranges >= F.lit(j * total), F.col("rowkey"))).alias(f"s{j}")
+        for j in range(1, n_ranges)
+    ]
+    firsts = list(before.agg(*reached).first())
+    splits, prev = [], None
+    for j, key in enumerate(firsts, start=1):
+        if key is None or (prev is not None and key <= prev):
+            key = before.where(F.col("rowkey") > F.lit(prev)).agg(F.min("rowkey")).first()[0] if prev else None
+        if key is None:
+            break
+        splits.append((j, key))
+        prev = key
     return spark.createDataFrame(splits, "split_no int, rowkey string")

@@ -20,7 +20,6 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
         session.sparkContext.setCheckpointDir(checkpoints)
     yield session
     session.stop()
