@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import string
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,26 +91,13 @@ def _score_sql(arg: str) -> str:
     return f"CASE WHEN {arg} IS NULL THEN NULL ELSE array_min(array({parts})) END"
 
 
-def _top_letter_python(values: pd.Series) -> str:
-    best = None
-    for v in values.dropna():
-        low = str(v).lower()
-        for ch in ALPHABET:
-            score = (-low.count(ch), ch)
-            if best is None or score < best:
-                best = score
-    return "(,0)" if best is None else f"({best[1]},{-best[0]})"
-
-
 def register_functions(spark: SparkSession) -> None:
     """Make the top-letter functions callable from SQL text.
 
     * ``letter_score(s)`` and ``top_letter_text(score)``: SQL functions that
       Spark inlines as native expressions. The aggregate is written
-      ``top_letter_text(min(letter_score(s)))`` and combines map-side.
-    * ``top_letter_agg(s)``: the same aggregate as one call, a grouped pandas
-      function. Spark gathers each group in one task for it, so it suits
-      small groups only; prefer the native form for large tables.
+      ``top_letter_text(min(letter_score(s)))`` and combines map-side, so
+      no group is ever gathered in one task.
     """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION letter_score(s STRING) "
@@ -122,8 +108,6 @@ def register_functions(spark: SparkSession) -> None:
         "RETURNS STRING RETURN CASE WHEN m IS NULL THEN '(,0)' "
         "ELSE concat('(', m.letter, ',', CAST(-m.neg AS STRING), ')') END"
     )
-    one_call = F.pandas_udf(_top_letter_python, "string")
-    spark.udf.register("top_letter_agg", one_call)
 
 
 # SQL spelling of the native aggregate over a column or expression.
