@@ -71,15 +71,19 @@ def parse_number(field: Column, dtype: str) -> Column:
     return F.when(text.rlike(number_pattern(dtype)), text.try_cast(dtype))
 
 
-def is_bad_number(field: Column, dtype: str, null_token: str | None = NULL_TOKEN) -> Column:
-    """True when a numeric field holds text that is neither empty, the null
-    token, nor a valid number of ``dtype`` after trimming."""
+def is_absent(field: Column, null_token: str | None = NULL_TOKEN) -> Column:
+    """True when a field is missing, empty after trimming, or the null token."""
     text = trimmed_number_text(field)
-    parsed = F.when(text.rlike(number_pattern(dtype)), text.try_cast(dtype))
     absent = field.isNull() | (text == "")
     if null_token is not None:
         absent = absent | (text == null_token)
-    return ~absent & parsed.isNull()
+    return absent
+
+
+def is_bad_number(field: Column, dtype: str, null_token: str | None = NULL_TOKEN) -> Column:
+    """True when a numeric field holds text that is neither empty, the null
+    token, nor a valid number of ``dtype`` after trimming."""
+    return ~is_absent(field, null_token) & parse_number(field, dtype).isNull()
 
 
 def parse_string(field: Column, null_token: str | None = None) -> Column:

@@ -93,12 +93,16 @@ WHERE reason IS NOT NULL
 
 
 def strict_employee_scan(
-    lines: DataFrame, quarantine_path: str | None = None, fail_fast: bool = False
+    lines: DataFrame, landing_path: str | None = None, fail_fast: bool = False
 ) -> DataFrame:
     """Valid records under the strict schema.
 
-    Rejected lines are appended to ``quarantine_path`` as Parquet, or, with
-    ``fail_fast``, the job stops with an error at the first rejected line.
+    With ``landing_path``, every line is parsed once and written there as
+    Parquet, partitioned by ``accepted``: valid records under
+    ``accepted=true`` and rejected lines with their reason under
+    ``accepted=false`` (see :func:`read_quarantine`); the valid records are
+    read back from the landed files. With ``fail_fast``, the job stops with
+    an error at the first rejected line instead.
     """
     classified = classify_employee_lines(lines)
     if fail_fast:
@@ -119,20 +123,31 @@ def strict_employee_scan(
             ).otherwise(F.col("empno")),
         )
         return guarded.select(*EMPLOYEE_COLUMNS)
-    if quarantine_path is not None:
-        (
-            classified.where(F.col("reason").isNotNull())
-            .select(*DROP_COLUMNS, "reason")
-            .write.mode("append")
-            .parquet(quarantine_path)
-        )
-    return classified.where(F.col("reason").isNull()).select(*EMPLOYEE_COLUMNS)
+    if landing_path is None:
+        return classified.where(F.col("reason").isNull()).select(*EMPLOYEE_COLUMNS)
+    (
+        classified.withColumn("accepted", F.col("reason").isNull())
+        .write.mode("errorifexists")
+        .partitionBy("accepted")
+        .parquet(landing_path)
+    )
+    return _landed(lines.sparkSession, landing_path, True).select(*EMPLOYEE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, landing_path: str) -> DataFrame:
+    """Rejected lines of a strict scan landed at ``landing_path``."""
+    return _landed(spark, landing_path, False).select(*DROP_COLUMNS, "reason")
+
+
+def _landed(spark: SparkSession, landing_path: str, accepted: bool) -> DataFrame:
+    # Partition values are read back as text; the filter prunes to one side.
+    landed = spark.read.parquet(landing_path)
+    return landed.where(F.col("accepted").cast("string") == F.lit(str(accepted).lower()))
 
 
 def emp_lines_strict_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid employee records; rejected lines go to a quarantine table."""
-    quarantine = new_run_dir(spark, "emp-quarantine")
-    return strict_employee_scan(drops(spark, data_dir), quarantine_path=quarantine)
+    """Valid employee records; rejected lines are landed beside them."""
+    return strict_employee_scan(drops(spark, data_dir), landing_path=new_run_dir(spark, "emp-strict"))
 
 
 STRICT_SCAN_SQL = f"""

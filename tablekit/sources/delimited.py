@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import (
     NULL_TOKEN,
-    is_bad_number,
+    is_absent,
     is_blank,
     split_all,
     split_dropping_trailing,
@@ -134,14 +134,19 @@ def classify_records(
     split = split_dropping_trailing(F.col(col), sep)
     staged = df.select(*keep_cols, F.col(col), F.explode(F.array(split)).alias(_PARTS))
     parts = F.col(_PARTS)
-    typed = typed_fields(parts, fields, null_token)
+    names = [name for name, _ in fields]
+    # Typed once, also behind a generator so that a filter on ``reason`` is
+    # not pushed into the parsing; the checks below read the typed columns.
+    # A numeric field is bad when its text is present but did not parse.
+    typed_row = F.struct(*typed_fields(parts, fields, null_token))
+    typed = staged.select(*keep_cols, F.col(col), parts, F.inline(F.array(typed_row)))
     bad = None
     for i, (name, dtype) in enumerate(fields):
         checks = []
         if name in required:
-            checks.append(typed[i].isNull())
+            checks.append(F.col(name).isNull())
         if dtype != "string":
-            checks.append(is_bad_number(F.get(parts, i), dtype, null_token))
+            checks.append(F.col(name).isNull() & ~is_absent(F.get(parts, i), null_token))
         for c in checks:
             bad = c if bad is None else (bad | c)
     reason = (
@@ -149,4 +154,4 @@ def classify_records(
         .when(F.size(parts) != n, F.lit("field_count"))
         .when(bad, F.lit("bad_value"))
     )
-    return staged.select(*keep_cols, F.col(col), *typed, reason.alias("reason"))
+    return typed.select(*keep_cols, F.col(col), *names, reason.alias("reason"))
