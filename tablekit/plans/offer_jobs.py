@@ -249,3 +249,51 @@ def offer_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OFFER_READBACK_SQL = f"SELECT * FROM {_KEPT_OFFERS}"
+
+
+def crawl_day_of(file_name):
+    """The yyyyMMdd crawl day written after ``offers_`` in a crawl file name."""
+    return F.to_date(F.regexp_extract(file_name, r"offers_([0-9]{8})", 1), "yyyyMMdd")
+
+
+# Rank accuracy of the median: within 1/10000 of a group's size.
+MEDIAN_ACCURACY = 10000
+
+
+def offer_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and crawl day: priced offer lines seen, lowest price and
+    median price, to follow how prices move over the crawl days.
+
+    Lines are split as in the offer load (six or seven fields); a line
+    counts when its price is a clean number. The median is the
+    ``percentile_approx`` summary, merged map-side, so the one route that
+    holds a large share of the lines is never gathered in one task.
+    """
+    offers = split_offers(offer_lines(spark, data_dir), keep=("file_name",)).where(
+        F.col("n_fields").between(6, 7)
+    )
+    priced = offers.select(
+        "sp",
+        "ep",
+        crawl_day_of(F.col("file_name")).alias("crawl_day"),
+        F.when(is_priced(F.col("price")), F.trim(F.col("price")).cast("double")).alias("price"),
+    ).where(F.col("price").isNotNull())
+    return priced.groupBy("sp", "ep", "crawl_day").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.min("price").alias("min_price"),
+        F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).alias("median_price"),
+    )
+
+
+# Exact for groups far below the summary's size, as at test scale.
+PRICE_TREND_SQL = f"""
+SELECT sp, ep, crawl_day, count(*) AS n_offers, min(price) AS min_price,
+       quantile_disc(price, 0.5) AS median_price
+FROM (SELECT p[2] AS sp, p[3] AS ep,
+             CAST(strptime(regexp_extract(file_name, 'offers_([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS crawl_day,
+             {_duck_price('p[5]')} AS price
+      FROM (SELECT file_name, {_PARTS} AS p FROM offer_lines WHERE length(line) > 0)
+      WHERE len(p) BETWEEN 6 AND 7)
+WHERE price IS NOT NULL
+GROUP BY ALL
+"""
