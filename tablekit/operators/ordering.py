@@ -96,3 +96,47 @@ def running_totals(df: DataFrame, order_by: list, value: str, name: str = "runni
     return tagged.select(
         *df.columns, (F.element_at(starts, F.col("_part") + 1) + before).alias(name)
     )
+
+
+def previous_within_groups(
+    df: DataFrame, group_cols: list[str], order_by: list, value_cols: list[str], prefix: str = "prev_"
+) -> DataFrame:
+    """Add ``prev_<col>``: each value column of the row before, within its group.
+
+    Equivalent to ``lag(col) OVER (PARTITION BY groups ORDER BY ...)``, null
+    for a group's first row, but a group larger than one task's share is
+    spread over several range partitions. Inside a partition a window over
+    (partition, group) finds the previous row; the first row of a group's
+    piece takes it from the last row of the partition before, when that row
+    belongs to the same group. Those last rows, one per partition, are a
+    table bounded by the number of partitions and are broadcast.
+    """
+    spark = df.sparkSession
+    tagged = _sorted_and_tagged(df, [*[F.col(g) for g in group_cols], *order_by])
+    local = Window.partitionBy("_part", *group_cols).orderBy("_mono")
+    lagged = tagged.select(
+        "*",
+        *[F.lag(c).over(local).alias(f"_lag_{c}") for c in value_cols],
+        (F.row_number().over(local) == 1).alias("_first"),
+    )
+    last_rows = tagged.groupBy("_part").agg(
+        F.max_by(F.struct(*group_cols, *value_cols), F.col("_mono")).alias("_last")
+    ).collect()
+    ordered = sorted(last_rows, key=lambda r: r["_part"])
+    carried = [(ordered[i]["_part"], *ordered[i - 1]["_last"]) for i in range(1, len(ordered))]
+    carry_schema = ", ".join(
+        ["_part int"]
+        + [f"`_c_{g}` {tagged.schema[g].dataType.simpleString()}" for g in group_cols]
+        + [f"`_c_{c}` {tagged.schema[c].dataType.simpleString()}" for c in value_cols]
+    )
+    carry = spark.createDataFrame(carried, carry_schema)
+    joined = lagged.join(F.broadcast(carry), "_part", "left")
+    same_group = F.lit(True)
+    for g in group_cols:
+        same_group = same_group & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
+    takes_carry = F.col("_first") & same_group
+    prev = [
+        F.when(takes_carry, F.col(f"_c_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}")
+        for c in value_cols
+    ]
+    return joined.select(*df.columns, *prev)

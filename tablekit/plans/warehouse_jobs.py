@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.ordering import previous_within_groups
 from tablekit.operators.warehouse import (
     FACT_COLUMNS,
     PARTITION_COLUMNS,
@@ -176,3 +177,38 @@ SELECT month_key, day_key, job, max(sal) AS maxsal, min(sal) AS minsal FROM {_PA
 FULL_LOAD_SQL = f"SELECT {_FACT} FROM {_PARSED}"
 
 JOB_EXTREMES_SQL = f"SELECT job, max(sal) AS maxsal, min(sal) AS minsal FROM {_PARSED} GROUP BY job"
+
+
+def employee_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered employee record whose salary differs from that
+    employee's previous delivery, with both salaries, for auditing raises
+    between loads.
+
+    Deliveries are ordered by arrival day, file and line. The previous
+    delivery comes from :func:`previous_within_groups`, which spreads even
+    an employee with very many deliveries over several tasks. Lines without
+    an employee number are left out; a salary that turns null counts as a
+    change.
+    """
+    rows = parse_warehouse_lines(drops(spark, data_dir), keep=["drop_day", "file_name", "line_no"])
+    rows = rows.where(F.col("empno").isNotNull()).select(
+        "empno", "drop_day", "file_name", "line_no", "sal"
+    )
+    order = [F.col("drop_day"), F.col("file_name"), F.col("line_no")]
+    history = previous_within_groups(rows, ["empno"], order, ["sal", "drop_day"])
+    changed = F.col("prev_drop_day").isNotNull() & ~F.col("sal").eqNullSafe(F.col("prev_sal"))
+    return history.where(changed).select(
+        "empno", "drop_day", "file_name", "line_no", "prev_sal", "sal"
+    )
+
+
+SALARY_CHANGES_SQL = f"""
+SELECT empno, drop_day, file_name, line_no, prev_sal, sal FROM (
+  SELECT *, lag(sal) OVER w AS prev_sal, lag(drop_day) OVER w AS prev_day
+  FROM (SELECT {q.typed_employee('p', null_token=True)}, drop_day, file_name, line_no
+        FROM (SELECT drop_day, file_name, line_no, {q.all_parts('line')} AS p FROM emp_drops
+              WHERE NOT regexp_matches(line, '^\\s*$')))
+  WHERE empno IS NOT NULL
+  WINDOW w AS (PARTITION BY empno ORDER BY drop_day, file_name, line_no))
+WHERE prev_day IS NOT NULL AND sal IS DISTINCT FROM prev_sal
+"""
