@@ -1,11 +1,16 @@
 """Range join: match points to every interval that contains them.
 
 Spark plans a join on ``low <= v <= high`` alone as a nested loop. Here the
-value axis is cut into buckets of fixed width; each interval is listed under
+value axis is cut into buckets of one width; each interval is listed under
 the buckets it overlaps, each point under its own bucket, and the join is an
-ordinary equi-join on the bucket followed by the exact bound check. The
-bucket width defaults to the widest interval, so every interval is listed
-under at most two buckets and the interval side grows only linearly.
+ordinary equi-join on the bucket followed by the exact bound check.
+
+The width is the mean interval width, so the listed intervals number at
+most three times the intervals, however unequal their widths. One small
+aggregate over the intervals gives that width and their count; when the
+count is at most ``broadcast_limit`` the listed intervals are broadcast and
+the points are never shuffled, otherwise both sides are shuffled on the
+bucket (and adaptive execution splits a bucket that holds many points).
 """
 
 from __future__ import annotations
@@ -14,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Most intervals to broadcast; beyond it the join shuffles both sides.
+BROADCAST_LIMIT = 100_000
+
+
 def range_join(
     points: DataFrame,
     value: str,
@@ -21,6 +30,7 @@ def range_join(
     low: str,
     high: str,
     bucket_width: float | None = None,
+    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Rows of ``points`` joined to rows of ``ranges`` with ``low <= value <= high``.
 
@@ -28,9 +38,20 @@ def range_join(
     intervals. Null values and intervals with a null bound match nothing.
     """
     valid = ranges.where(F.col(low).isNotNull() & F.col(high).isNotNull() & (F.col(low) <= F.col(high)))
+    stats = valid.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col(high) - F.col(low)).alias("total"),
+        F.min(low).alias("lo"),
+        F.max(high).alias("hi"),
+    ).first()
+    n = stats["n"]
     if bucket_width is None:
-        widest = valid.agg(F.max(F.col(high) - F.col(low)).alias("w")).first()["w"]
-        bucket_width = float(widest) if widest else 1.0
+        if n and stats["total"]:
+            bucket_width = float(stats["total"]) / n
+        elif n and stats["hi"] > stats["lo"]:
+            bucket_width = float(stats["hi"] - stats["lo"]) / n
+        else:
+            bucket_width = 1.0
     w = F.lit(float(bucket_width))
     listed = valid.withColumn(
         "_bucket",
@@ -41,6 +62,8 @@ def range_join(
             )
         ),
     )
+    if n <= broadcast_limit:
+        listed = F.broadcast(listed)
     keyed = points.where(F.col(value).isNotNull()).withColumn(
         "_bucket", F.floor(F.col(value) / w).cast("bigint")
     )
