@@ -66,13 +66,9 @@ def date_keys(run_date: dt.date | str) -> tuple[int, int]:
     return d.year * 100 + d.month, d.day
 
 
-def init_database(spark: SparkSession, db: str, location: str, reset: bool = False) -> None:
-    """Create the warehouse database if needed; idempotent.
-
-    Only ``reset=True`` drops it first, together with its tables.
-    """
-    if reset:
-        spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+def init_database(spark: SparkSession, db: str, location: str) -> None:
+    """Create the warehouse database if needed; idempotent, and never drops
+    anything, so running setup twice keeps the tables already saved."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 

@@ -54,8 +54,8 @@ class Warehouse:
         self.summary = f"{self.db}.{SUMMARY_TABLE}"
         self.fact_location = f"{self.root}/{FACT_TABLE}"
 
-    def set_up(self, reset: bool = False) -> "Warehouse":
-        init_database(self.spark, self.db, f"{self.root}/db", reset=reset)
+    def set_up(self) -> "Warehouse":
+        init_database(self.spark, self.db, f"{self.root}/db")
         create_external_table(self.spark, self.fact, self.fact_location)
         return self
 
