@@ -151,9 +151,13 @@ def load_days(
 
 
 def publish_summary(
-    spark: SparkSession, table: str, target: str, run_ts: int, mode: str = "overwrite"
+    spark: SparkSession, table: str, target: str, run_ts: int, mode: str = "errorifexists"
 ) -> None:
-    """Highest and lowest salary per job over every partition, as a managed table."""
+    """Highest and lowest salary per job over every partition, as a managed table.
+
+    By default this fails if ``target`` exists; a caller that republishes
+    its own summary passes ``mode="overwrite"``.
+    """
     extremes_by(spark.table(table), "job", "sal", run_ts).write.mode(mode).saveAsTable(target)
 
 
@@ -168,7 +172,7 @@ def run_daily_etl(
     fact_name: str = "emp_fact",
     summary_name: str = "emp_summary",
     mode: str = "append",
-    summary_mode: str = "overwrite",
+    summary_mode: str = "errorifexists",
 ) -> None:
     """The daily job: set up (idempotent), load the day, publish the summary."""
     init_database(spark, db, db_location)

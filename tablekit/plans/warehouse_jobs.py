@@ -94,12 +94,13 @@ def daily_warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     The days are loaded as one backfill insert (each line into the partition
     of its arrival day) rather than one job per day; the stored partitions
     are the same. The summary over all partitions is published as a managed
-    table, replacing any earlier one.
+    table of the run's own database; publishing fails rather than replace a
+    table that already exists.
     """
     wh = Warehouse(spark, "daily-etl").set_up()
     wh.set_up()
     load_days(spark, drops(spark, data_dir), wh.fact)
-    publish_summary(spark, wh.fact, wh.summary, RUN_TS, mode="overwrite")
+    publish_summary(spark, wh.fact, wh.summary, RUN_TS)
     return spark.table(wh.summary)
 
 
