@@ -50,6 +50,7 @@ def test_hold_out_accuracy(spark, data_root, folder):
 
 def test_outliers_on_built_rows(spark):
     """Three jobs whose pay grows 2% a year; two employees are paid far off."""
+    # Made-up employees and salaries for the test.
     rng = np.random.default_rng(7)
     base = {"clerk": 2500.0, "analyst": 5800.0, " Analyst": 5800.0, "manager": 10500.0}
     rows = []
