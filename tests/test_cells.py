@@ -67,3 +67,33 @@ def test_generated_student_puts(spark):
     assert cells[("mm1", "sex")] == "women"
     assert cells[("mm20", "sex")] == "men"
     assert {r.ts for r in puts.select("ts").distinct().collect()} == {7}
+
+
+def test_sorted_export_ranges_are_sorted_and_disjoint(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tablekit.operators.cells import export_sorted
+
+    cells = spark.range(2000).select(
+        F.format_string("k%04d", (F.col("id") * 7919) % 2000).alias("rowkey"),
+        F.when(F.col("id") % 5 == 0, "extra").otherwise("info").alias("family"),
+        F.lit("q").alias("qualifier"),
+        (F.col("id") % 3).alias("ts"),
+        F.col("id").cast("string").alias("value"),
+    )
+    splits = ["k0500", "k1000", "k1500"]
+    staged = export_sorted(cells, scratch, split_keys=splits)
+    seen = 0
+    for family in ("info", "extra"):
+        bounds = [""] + splits + [None]
+        for r in range(4):
+            keys = []
+            for f in sorted(glob.glob(f"{staged}/family={family}/range_id={r}/*.parquet")):
+                keys.append(pq.read_table(f).column("rowkey").to_pylist())
+            flat = [k for part in keys for k in part]
+            assert all(part == sorted(part) for part in keys)
+            assert all(bounds[r] <= k and (bounds[r + 1] is None or k < bounds[r + 1]) for k in flat)
+            seen += len(flat)
+    assert seen == 2000
