@@ -91,8 +91,18 @@ FROM (SELECT file_name, line_no, {_PARTS} AS p FROM offer_lines WHERE length(lin
 
 def offer_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row keys that more than one distinct (sp, ep, st) triple would share."""
+    return key_collisions(offer_lines(spark, data_dir))
+
+
+def key_collisions(lines: DataFrame) -> DataFrame:
+    """Row keys shared by distinct (sp, ep, st) triples of the offer lines.
+
+    Triples are made distinct first (shuffled on the whole triple, so the
+    one departure that fills many lines is spread out and reduced map-side),
+    then counted per key.
+    """
     triples = (
-        split_offers(offer_lines(spark, data_dir), keep=())
+        split_offers(lines, keep=())
         .where(F.col("n_fields") >= 4)
         .select(*KEY_FIELDS)
         .distinct()
