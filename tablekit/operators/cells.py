@@ -156,11 +156,15 @@ def upsert_cells(base: DataFrame, puts: DataFrame) -> DataFrame:
 
 
 def range_ids(rowkey: Column, split_keys: list[str]) -> Column:
-    """Number of split keys less than or equal to ``rowkey`` (byte order)."""
-    ids = F.lit(0)
-    for k in sorted(split_keys):
-        ids = ids + F.when(rowkey >= F.lit(k), 1).otherwise(0)
-    return ids.cast("int")
+    """Number of split keys less than or equal to ``rowkey`` (byte order).
+
+    The keys are one array literal filtered by a lambda, so the expression
+    stays small however many key ranges the table has.
+    """
+    if not split_keys:
+        return F.lit(0).cast("int")
+    keys = F.array(*[F.lit(k) for k in sorted(split_keys)])
+    return F.size(F.filter(keys, lambda k: k <= rowkey)).cast("int")
 
 
 def export_sorted(
