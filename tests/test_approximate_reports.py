@@ -101,3 +101,15 @@ def test_random_pair_correlation(spark, data_root, folder):
     _, ((n,),) = duck_rows(data_dir, "SELECT count(*) FROM staff")
     assert n_rows == n == n_in_range
     assert abs(r) <= 5 / math.sqrt(n)
+
+
+def test_seeds_change_the_columns(spark, data_root):
+    from tablekit.operators.stats import with_random
+
+    base = spark.read.parquet(f"{data_root}/sf0.01/staff.parquet").select("empno")
+    first = [tuple(r) for r in with_random(base, {"u": 10}).orderBy("empno").collect()]
+    same = [tuple(r) for r in with_random(base, {"u": 10}).orderBy("empno").collect()]
+    other = [tuple(r) for r in with_random(base, {"u": 27}).orderBy("empno").collect()]
+    assert first == same
+    assert first != other
+    assert all(0.0 <= u < 1.0 for _, u in first)
