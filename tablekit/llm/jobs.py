@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import decontamination, line_dedup, packing, personal_data, quality, simhash, token_files, url_filter, warc
+from tablekit.llm import decontamination, line_dedup, packing, personal_data, quality, simhash, suffix_dedup, token_files, url_filter, warc
 from tablekit.session import new_run_dir, read_table
 
 #: Domains and folders whose pages the crawl takes or leaves; the longest one that fits decides.
@@ -94,3 +94,9 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", decontamination.words_hit("hits").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document also stand in an earlier one, and a digest of what is left."""
+    found = suffix_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
