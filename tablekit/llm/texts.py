@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from tablekit.session import new_run_dir
 
 
+#: Makes Spark delete a query's shuffle files at its end. A written step doesn't need them any more.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def sql_type(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
@@ -20,9 +24,14 @@ def stored(df: DataFrame) -> DataFrame:
     Later steps then survive lost executors without repeating earlier ones. Joins also deal the rows out anew, which lets
     Spark split the partition of a very common key.
     """
-    path = new_run_dir(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, "step")
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, make: Callable[[], Callable[[str | None], tuple]], columns: str) -> DataFrame:
