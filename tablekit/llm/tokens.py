@@ -16,8 +16,8 @@ import numpy as np
 PIECE_START = re.compile(r" (?=[^\s\x85᠎​﻿])")
 #: Punctuation that can be cut from the end of a word. An apostrophe can't: it may start a contraction.
 TAIL = '.,;:!?%&$#*|)"-'
-#: Words and punctuated pieces that each Python worker keeps. A lookup starts afresh beyond it, so memory stays bounded.
-KEPT_WORDS, KEPT_PIECES = 1_400_000, 250_000
+#: Pieces that each Python worker keeps. The lookup starts afresh beyond it, so memory stays bounded.
+KEPT_PIECES = 1_600_000
 #: Longer words are rare, and keeping them would cost much memory.
 KEPT_LENGTH = 48
 #: Unseen words that are encoded in one call.
@@ -31,7 +31,6 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.words: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tail = lru_cache(maxsize=10_000)(self.whole)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -46,10 +45,10 @@ class PieceEncoder(dict):
 
     def learn(self, parts: list[str]) -> None:
         """Encode the unseen words among a text's parts, many in one call."""
-        unseen = {part.rstrip(TAIL) for part in set(parts) if part not in self}.difference(self.words)
-        unseen = [word for word in unseen if len(word) <= KEPT_LENGTH and word.isalpha()]
-        if len(self.words) + len(unseen) > KEPT_WORDS:
-            self.words.clear()
+        unseen = {part.rstrip(TAIL) for part in set(parts) if part not in self}
+        unseen = [word for word in unseen if word not in self and len(word) <= KEPT_LENGTH and word.isalpha()]
+        if len(self) + len(unseen) > KEPT_PIECES:
+            self.clear()
         for at in range(0, len(unseen), JOINED_WORDS):
             words = unseen[at : at + JOINED_WORDS]
             ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
@@ -57,16 +56,14 @@ class PieceEncoder(dict):
             if len(ends) == len(words):  # else a letter unknown to the tokenizer; its word is encoded when looked up
                 flat, start = ids.tobytes(), 0
                 for word, end in zip(words, (ends * 4).tolist(), strict=True):
-                    self.words[word] = flat[start:end]
+                    self[word] = flat[start:end]
                     start = end
 
     def __missing__(self, piece: str) -> bytes:
-        if piece in self.words:
-            return self.words[piece]
         if not PIECE_START.match(" " + piece[:1]):
             raise ValueError("white space at the start of a piece")
         word = piece.rstrip(TAIL)
-        known = self.words.get(word)
+        known = self.get(word)
         ids = self.whole(" " + piece) if known is None else known + self.tail(piece[len(word) :])
         if len(piece) <= KEPT_LENGTH:
             if len(self) >= KEPT_PIECES:
