@@ -32,7 +32,7 @@ class PieceEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tail = lru_cache(maxsize=10_000)(self.whole)
+        self.tail = lru_cache(maxsize=100_000)(self.whole)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         first, last = np.zeros((2, max(vocabulary.values()) + 1), bool)
@@ -62,6 +62,9 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if not PIECE_START.match(" " + piece[:1]):
             raise ValueError("white space at the start of a piece")
+        line = piece.find("\n")
+        if line > 0 and not piece[line - 1].isspace() and PIECE_START.match(" " + piece[line + 1 : line + 2]):
+            return self[piece[:line]] + self.tail(piece[line:])  # a single line end between visible characters
         word = piece.rstrip(TAIL)
         known = self.get(word)
         ids = self.whole(" " + piece) if known is None else known + self.tail(piece[len(word) :])
