@@ -43,11 +43,12 @@ def split_dropping_trailing(line: Column, sep: str = ",") -> Column:
     """Split like ``java.lang.String.split``: trailing empty fields are dropped.
 
     So ``a,b,,`` has two fields, a line of only separators has none, and an
-    empty line is one empty field.
+    empty line is one empty field. A final carriage return is text like any
+    other, so ``a,b,\\r`` has three fields.
     """
     esc = re.escape(sep)
-    only_separators = line.rlike(f"^(?:{esc})+$")
-    stripped = F.regexp_replace(line, f"(?:{esc})+$", "")
+    only_separators = line.rlike(rf"\A(?:{esc})+\z")
+    stripped = F.regexp_replace(line, rf"(?:{esc})+\z", "")
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(
         F.split(stripped, esc, -1)
     )

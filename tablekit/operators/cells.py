@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -59,18 +59,11 @@ def cell_versions(cells: DataFrame) -> DataFrame:
     """Distinct versions of every cell with their rank, 1 being the visible one.
 
     Versions are ordered by ``ts`` descending, then ``value`` descending.
-    Ranking uses :func:`number_within_groups`, so a cell with very many
-    versions is still spread over several tasks.
+    A window per cell ranks them; a store keeps few versions of a cell.
     """
-    from tablekit.operators.ordering import number_within_groups
-
+    newest_first = Window.partitionBy(*IDENTITY).orderBy(F.col("ts").desc(), F.col("value").desc())
     distinct = cells.select(*CELL_COLUMNS).distinct()
-    ranked = number_within_groups(
-        distinct, IDENTITY, [F.col("ts").desc(), F.col("value").desc()], name="version_rank"
-    )
-    return ranked.select(
-        *IDENTITY, F.col("version_rank").cast("int").alias("version_rank"), "ts", "value"
-    )
+    return distinct.select(*IDENTITY, F.row_number().over(newest_first).alias("version_rank"), "ts", "value")
 
 
 def cells_to_map(cells: DataFrame, family: str = DEFAULT_FAMILY, name: str = "entries") -> DataFrame:

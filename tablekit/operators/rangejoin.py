@@ -7,10 +7,9 @@ ordinary equi-join on the bucket followed by the exact bound check.
 
 The width is the mean interval width, so the listed intervals number at
 most three times the intervals, however unequal their widths. One small
-aggregate over the intervals gives that width and their count; when the
-count is at most ``broadcast_limit`` the listed intervals are broadcast and
-the points are never shuffled, otherwise both sides are shuffled on the
-bucket (and adaptive execution splits a bucket that holds many points).
+aggregate over the intervals gives that width. Spark broadcasts the listed
+intervals if they are small in bytes; otherwise both sides are shuffled on
+the bucket, and adaptive execution splits a bucket that holds many points.
 """
 
 from __future__ import annotations
@@ -19,10 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Most intervals to broadcast; beyond it the join shuffles both sides.
-BROADCAST_LIMIT = 100_000
-
-
 def range_join(
     points: DataFrame,
     value: str,
@@ -30,7 +25,6 @@ def range_join(
     low: str,
     high: str,
     bucket_width: float | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Rows of ``points`` joined to rows of ``ranges`` with ``low <= value <= high``.
 
@@ -62,8 +56,6 @@ def range_join(
             )
         ),
     )
-    if n <= broadcast_limit:
-        listed = F.broadcast(listed)
     keyed = points.where(F.col(value).isNotNull()).withColumn(
         "_bucket", F.floor(F.col(value) / w).cast("bigint")
     )

@@ -139,13 +139,14 @@ def load_days(
 
     Each line goes to the partition of its own arrival day, exactly as if
     each day had been loaded by :func:`load_partition`, but with a single
-    job whose writers are spread over the cluster.
+    job. Rows are first brought together by day, so a day's files follow its
+    size and not the number of input tasks; a large day is still split.
     """
     view = unique_name("drop_rows")
     rows = with_date_keys(parse_warehouse_lines(drops, col, keep=[date_col]), date_col)
     rows.createOrReplaceTempView(view)
     spark.sql(
-        f"INSERT INTO {table} SELECT {', '.join(FACT_COLUMNS + PARTITION_COLUMNS)} FROM {view}"
+        f"INSERT INTO {table} SELECT /*+ REBALANCE(month_key, day_key) */ {', '.join(FACT_COLUMNS + PARTITION_COLUMNS)} FROM {view}"
     )
     spark.catalog.dropTempView(view)
 
@@ -172,9 +173,12 @@ def run_daily_etl(
     fact_name: str = "emp_fact",
     summary_name: str = "emp_summary",
     mode: str = "append",
-    summary_mode: str = "errorifexists",
+    summary_mode: str = "overwrite",
 ) -> None:
-    """The daily job: set up (idempotent), load the day, publish the summary."""
+    """The daily job: set up (idempotent), load the day, publish the summary anew.
+
+    It runs every day with the same names. ``mode="overwrite"`` repeats a day.
+    """
     init_database(spark, db, db_location)
     create_external_table(spark, f"{db}.{fact_name}", fact_location)
     load_partition(spark, lines, f"{db}.{fact_name}", run_date, mode=mode)

@@ -33,13 +33,17 @@ OUTLIER_Z = 3.0
 
 
 def salary_features(staff: DataFrame) -> DataFrame:
-    """Rows with a salary, with the model's inputs and ``log_sal``."""
-    return staff.where(F.col("sal").isNotNull() & (F.col("sal") > 0)).select(
+    """Rows with a salary, with the model's inputs and ``log_sal``.
+
+    Only null salaries are left out. Salaries below 1, which have no useful
+    logarithm, count as 1 there.
+    """
+    return staff.where(F.col("sal").isNotNull()).select(
         "*",
         F.lower(F.trim(F.col("job"))).alias("job_key"),
         F.coalesce(F.col("deptno").cast("string"), F.lit("null")).alias("dept_key"),
         (F.datediff(F.lit(TENURE_REFERENCE_DAY), F.col("hire_date")) / F.lit(365.25)).alias("tenure"),
-        F.log(F.col("sal")).alias("log_sal"),
+        F.log(F.greatest(F.col("sal"), F.lit(1.0))).alias("log_sal"),
     )
 
 

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.ordering import previous_within_groups
 from tablekit.operators.warehouse import (
     FACT_COLUMNS,
     PARTITION_COLUMNS,
@@ -185,18 +184,18 @@ def employee_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     employee's previous delivery, with both salaries, for auditing raises
     between loads.
 
-    Deliveries are ordered by arrival day, file and line. The previous
-    delivery comes from :func:`previous_within_groups`, which spreads even
-    an employee with very many deliveries over several tasks. Lines without
-    an employee number are left out; a salary that turns null counts as a
-    change.
+    Deliveries are ordered by arrival day, file and line, in a window per
+    employee, who has few deliveries. Lines without an employee number are
+    left out; a salary that turns null counts as a change.
     """
     rows = parse_warehouse_lines(drops(spark, data_dir), keep=["drop_day", "file_name", "line_no"])
     rows = rows.where(F.col("empno").isNotNull()).select(
         "empno", "drop_day", "file_name", "line_no", "sal"
     )
-    order = [F.col("drop_day"), F.col("file_name"), F.col("line_no")]
-    history = previous_within_groups(rows, ["empno"], order, ["sal", "drop_day"])
+    deliveries = Window.partitionBy("empno").orderBy("drop_day", "file_name", "line_no")
+    history = rows.select(
+        "*", F.lag("sal").over(deliveries).alias("prev_sal"), F.lag("drop_day").over(deliveries).alias("prev_drop_day")
+    )
     changed = F.col("prev_drop_day").isNotNull() & ~F.col("sal").eqNullSafe(F.col("prev_sal"))
     return history.where(changed).select(
         "empno", "drop_day", "file_name", "line_no", "prev_sal", "sal"

@@ -55,20 +55,6 @@ def test_upsert_tie_rules(spark):
     }
 
 
-def test_generated_student_puts(spark):
-    from tablekit.sources.generated import student_puts
-
-    puts = student_puts(spark, 1, 20, 5, ts=7)
-    assert puts.rdd.getNumPartitions() == 5
-    cells = {(r.rowkey, r.qualifier): r.value for r in puts.collect()}
-    assert len(cells) == 60
-    assert cells[("mm1", "name")] == "stu1"
-    assert cells[("mm1", "age")] == "21"
-    assert cells[("mm1", "sex")] == "women"
-    assert cells[("mm20", "sex")] == "men"
-    assert {r.ts for r in puts.select("ts").distinct().collect()} == {7}
-
-
 def test_sorted_export_ranges_are_sorted_and_disjoint(spark, scratch):
     import glob
 

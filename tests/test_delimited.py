@@ -67,3 +67,13 @@ def test_classification_matches_rules(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(LINES)], "i int, value string")
     got = [tuple(r)[1:] for r in classify_records(df, EMPLOYEE_FIELDS, EMPLOYEE_REQUIRED, keep=["i"]).orderBy("i").collect()]
     assert got == [expected(s) for s in LINES]
+
+
+def test_a_field_before_a_carriage_return_counts(spark):
+    from pyspark.sql import functions as F
+
+    from tablekit.functions.parsing import split_dropping_trailing
+
+    lines = {"1,A,C,2,d,8,1,\r": 8, "1,A,,": 2, ",,": 0, "": 1, ",\r": 2, "a,\n": 2}
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", F.size(split_dropping_trailing(F.col("line"))).alias("n"))
+    assert {r.line: r.n for r in found.collect()} == lines

@@ -1,8 +1,6 @@
 """Range join against a brute-force check on rows built here: unequal
 widths, shared bounds, point intervals, nulls and an inverted interval."""
 
-import pytest
-
 from tablekit.operators.rangejoin import range_join
 
 RANGES = [
@@ -16,11 +14,10 @@ RANGES = [
 POINTS = [(i, v) for i, v in enumerate([-5.0, 0.0, 3.5, 10.0, 15.0, 19.99, 20.0, 27.0, 2e6, None])]
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_matches_brute_force(spark, limit):
+def test_matches_brute_force(spark):
     ranges = spark.createDataFrame(RANGES, "rid int, lo double, hi double")
     points = spark.createDataFrame(POINTS, "pid int, v double")
-    got = sorted((r.pid, r.rid) for r in range_join(points, "v", ranges, "lo", "hi", broadcast_limit=limit).collect())
+    got = sorted((r.pid, r.rid) for r in range_join(points, "v", ranges, "lo", "hi").collect())
     want = sorted(
         (pid, rid)
         for pid, v in POINTS

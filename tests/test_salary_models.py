@@ -70,3 +70,13 @@ def test_outliers_on_built_rows(spark):
     )
     flagged = {r.empno for r in sm.flag_salary_outliers(staff).collect()}
     assert flagged == {900, 901}
+
+
+def test_only_null_salaries_are_left_out(spark):
+    import datetime as dt
+
+    from tablekit.plans.salary_models import salary_features
+
+    rows = [(1, "A", 10, dt.date(2020, 1, 1), 0.0), (2, "A", 10, dt.date(2020, 1, 1), None), (3, "A", 10, dt.date(2020, 1, 1), -5.0)]
+    staff = spark.createDataFrame(rows, "empno long, job string, deptno int, hire_date date, sal double")
+    assert {(r.empno, r.log_sal) for r in salary_features(staff).collect()} == {(1, 0.0), (3, 0.0)}
