@@ -16,8 +16,9 @@ import numpy as np
 PIECE_START = re.compile(r" (?=[^\s\x85᠎​﻿])")
 #: Punctuation that can be cut from the end of a word. An apostrophe can't: it may start a contraction.
 TAIL = '.,;:!?%&$#*|)"-'
-#: Pieces that each Python worker keeps. The lookup starts afresh beyond it, so memory stays bounded.
-KEPT_PIECES = 1_600_000
+#: Pieces in each of the two generations that a Python worker keeps. When the young one is full, it replaces the old one.
+#: So memory stays bounded, and pieces in use stay.
+KEPT_PIECES = 800_000
 #: Longer words are rare, and keeping them would cost much memory.
 KEPT_LENGTH = 48
 #: Unseen words that are encoded in one call.
@@ -31,6 +32,7 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.old: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tail = lru_cache(maxsize=100_000)(self.whole)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -46,9 +48,9 @@ class PieceEncoder(dict):
     def learn(self, parts: list[str]) -> None:
         """Encode the unseen words among a text's parts, many in one call."""
         unseen = {part.rstrip(TAIL) for part in set(parts) if part not in self}
-        unseen = [word for word in unseen if word not in self and len(word) <= KEPT_LENGTH and word.isalpha()]
+        unseen = [word for word in unseen if word not in self and word not in self.old and len(word) <= KEPT_LENGTH and word.isalpha()]
         if len(self) + len(unseen) > KEPT_PIECES:
-            self.clear()
+            self.age()
         for at in range(0, len(unseen), JOINED_WORDS):
             words = unseen[at : at + JOINED_WORDS]
             ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
@@ -59,18 +61,25 @@ class PieceEncoder(dict):
                     self[word] = flat[start:end]
                     start = end
 
+    def age(self) -> None:
+        self.old = dict(self)
+        self.clear()
+
     def __missing__(self, piece: str) -> bytes:
+        if piece in self.old:
+            self[piece] = ids = self.old[piece]
+            return ids
         if not PIECE_START.match(" " + piece[:1]):
             raise ValueError("white space at the start of a piece")
         line = piece.find("\n")
         if line > 0 and not piece[line - 1].isspace() and PIECE_START.match(" " + piece[line + 1 : line + 2]):
             return self[piece[:line]] + self.tail(piece[line:])  # a single line end between visible characters
         word = piece.rstrip(TAIL)
-        known = self.get(word)
+        known = self.get(word, self.old.get(word))
         ids = self.whole(" " + piece) if known is None else known + self.tail(piece[len(word) :])
         if len(piece) <= KEPT_LENGTH:
             if len(self) >= KEPT_PIECES:
-                self.clear()
+                self.age()
             self[piece] = ids
         return ids
 
