@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 #: A space that starts a new piece: the next character is visible to every definition of white space.
-PIECE_START = re.compile(r" (?=[^\s\x85᠎​﻿])")
+PIECE_START = re.compile(r" (?=[^\s\x85\u180e\u200b\ufeff])")
 #: Punctuation that can be cut from the end of a word. An apostrophe can't: it may start a contraction.
 TAIL = '.,;:!?%&$#*|)"-'
 #: Pieces in each of the two generations that a Python worker keeps. When the young one is full, it replaces the old one.
