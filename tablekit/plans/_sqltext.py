@@ -7,7 +7,9 @@ rules (field splitting, lenient numbers) once, in DuckDB's dialect.
 
 from __future__ import annotations
 
-from tablekit.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
+# Whole numbers, and numbers with an optional fraction and exponent.
+INTEGER = "[+-]?[0-9]+"
+DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 WHITE = "' ' || chr(9) || chr(13) || chr(10)"
 
@@ -17,8 +19,8 @@ _DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}
 def num(expr: str, dtype: str) -> str:
     """Lenient number: trimmed, null unless it matches the type's pattern."""
     t = f"trim({expr}, {WHITE})"
-    pat = INTEGER_PATTERN if dtype in ("bigint", "int") else DECIMAL_PATTERN
-    return f"(CASE WHEN regexp_matches({t}, '{pat}') THEN TRY_CAST({t} AS {_DUCK_TYPES[dtype]}) END)"
+    pat = INTEGER if dtype in ("bigint", "int") else DECIMAL
+    return f"(CASE WHEN regexp_full_match({t}, '{pat}') THEN TRY_CAST({t} AS {_DUCK_TYPES[dtype]}) END)"
 
 
 def bad_num(expr: str, dtype: str) -> str:

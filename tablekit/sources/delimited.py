@@ -84,7 +84,8 @@ def parse_delimited(
     input columns to carry through in front.
     """
     n = len(fields)
-    staged = df.select(*keep, split_line(F.col(col), sep, split).alias(_PARTS))
+    # Filters on typed fields can't pass the explode, so the line is split once.
+    staged = df.select(*keep, F.explode(F.array(split_line(F.col(col), sep, split))).alias(_PARTS))
     parts = F.col(_PARTS)
     if arity == "drop":
         staged = staged.where(F.size(parts) == n)
