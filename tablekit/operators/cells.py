@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablekit.functions.text import value_text
+from tablekit.operators.ordering import running_totals
 
 CELL_COLUMNS = ["rowkey", "family", "qualifier", "ts", "value"]
 IDENTITY = ["rowkey", "family", "qualifier"]
@@ -227,37 +228,66 @@ def bulk_load(spark: SparkSession, staged_path: str, table_path: str) -> None:
 
 def split_points(cells: DataFrame, n_ranges: int) -> DataFrame:
     """Distinct row keys that cut the visible cells into ``n_ranges`` ranges
-    of nearly equal size.
-
-    Visible cells are counted per row key, and each key's number of cells
-    before it in byte order is found with a range-partitioned sort plus
-    per-partition offsets (see :mod:`tablekit.operators.ordering`). Split
-    ``j`` is the first key with at least ``j * n / n_ranges`` cells before
-    it: all of them come from one aggregate pass. When one key holds more
-    than a range's share, several splits would fall on it; each of those
-    takes the next key instead (one more small pass each), so the splits
-    stay distinct and every range is within one key's cell count of
-    ``n / n_ranges``. Only one row per pass reaches the driver.
+    of nearly equal size (see :func:`even_split_keys`)."""
+    keys = even_split_keys(cell_counts(cells), n_ranges)
+    return cells.sparkSession.createDataFrame(list(enumerate(keys, start=1)), "split_no int, rowkey string")
+
+
+def even_split_keys(per_key: DataFrame, n_ranges: int) -> list[str]:
+    """At most ``n_ranges - 1`` row keys that divide the cells evenly, in order.
+
+    ``per_key`` has the number ``n`` of cells under each ``rowkey``. Each
+    key's number of cells before it in byte order is found with a
+    range-partitioned sort plus per-partition offsets (see
+    :mod:`tablekit.operators.ordering`). Split ``j`` is the first key with at
+    least ``j * total / n_ranges`` cells before it: all of them come from one
+    pass. When one key holds more than a range's share, several splits would
+    fall on it; each of those takes the next key instead (one more small pass
+    each), so the splits stay distinct and every range is within one key's
+    cell count of an even share. Only one row per pass reaches the driver.
     """
-    from tablekit.operators.ordering import running_totals
-
-    spark = cells.sparkSession
-    per_key = cell_counts(cells)
-    before = running_totals(per_key, [F.col("rowkey")], "n", name="_before")
-    total = per_key.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return spark.createDataFrame([], "split_no int, rowkey string")
+    before = running_totals(per_key.select("rowkey", "n"), [F.col("rowkey")], "n", name="_before")
+    total = before.agg(F.sum("n")).first()[0] or 0
     reached = [
         F.min(F.when(F.col("_before") * n_ranges >= F.lit(j * total), F.col("rowkey"))).alias(f"s{j}")
         for j in range(1, n_ranges)
     ]
-    firsts = list(before.agg(*reached).first())
-    splits, prev = [], None
-    for j, key in enumerate(firsts, start=1):
-        if key is None or (prev is not None and key <= prev):
-            key = before.where(F.col("rowkey") > F.lit(prev)).agg(F.min("rowkey")).first()[0] if prev else None
+    splits = []
+    for key in before.agg(*reached).first() if total else []:
+        if splits and (key is None or key <= splits[-1]):
+            key = before.where(F.col("rowkey") > F.lit(splits[-1])).agg(F.min("rowkey")).first()[0]
         if key is None:
             break
-        splits.append((j, key))
-        prev = key
-    return spark.createDataFrame(splits, "split_no int, rowkey string")
+        splits.append(key)
+    return splits
+
+
+def split_changes(cells: DataFrame, puts: DataFrame, n_ranges: int) -> DataFrame:
+    """How a batch of puts moves the split points, and the cells of each range.
+
+    One row per ``range_id``: where the range starts before the batch
+    (``old_start``) and after it (``new_start``), null for the first range;
+    its cells before and after the batch within the old bounds (``n_before``,
+    ``n_after``); and of the cells after, how many it loses to other ranges
+    and gains from them under the new bounds. A store with fewer row keys
+    than ranges has empty ranges without a start.
+    """
+    both = cells.select(*IDENTITY, F.lit(1).alias("stored")).unionByName(puts.select(*IDENTITY, F.lit(0).alias("stored")))
+    per_key = both.groupBy(*IDENTITY).agg(F.max("stored").alias("stored")).groupBy("rowkey").agg(
+        F.sum("stored").alias("n_before"), F.count("*").alias("n_after")
+    ).checkpoint()
+    old = even_split_keys(per_key.where("n_before > 0").withColumnRenamed("n_before", "n"), n_ranges)
+    new = even_split_keys(per_key.withColumnRenamed("n_after", "n"), n_ranges)
+
+    old_id, new_id = range_ids(F.col("rowkey"), old), range_ids(F.col("rowkey"), new)
+    moved = F.when(old_id != new_id, F.col("n_after")).otherwise(0)
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(old_id.alias("range_id"), "n_before", "n_after", moved.alias("n_lost"), none.alias("n_gained")),
+        F.struct(new_id.alias("range_id"), none.alias("n_before"), none.alias("n_after"), none.alias("n_lost"), moved.alias("n_gained")),
+    )
+    counts = ["n_before", "n_after", "n_lost", "n_gained"]
+    sizes = per_key.select(F.inline(sides)).groupBy("range_id").agg(*[F.sum(name).alias(name) for name in counts])
+    starts = [(i, *[keys[i - 1] if 0 < i <= len(keys) else None for keys in (old, new)]) for i in range(n_ranges)]
+    ranges = cells.sparkSession.createDataFrame(starts, "range_id int, old_start string, new_start string")
+    return ranges.join(sizes, "range_id", "left").fillna(0, counts)

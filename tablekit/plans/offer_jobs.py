@@ -44,9 +44,10 @@ def split_offers(lines: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
     """Non-empty lines split at every comma into the seven offer fields.
 
     Missing fields are null, extra fields ignored; ``n_fields`` is the number
-    of fields the line has.
+    of fields the line has. The split comes out of a one-element explode, so
+    that later filters on the fields don't repeat it.
     """
-    parts = split_all(F.col("line"))
+    parts = F.explode(F.array(split_all(F.col("line"))))
     staged = lines.where(F.length("line") > 0).select(*keep, parts.alias("_p"))
     return staged.select(
         *keep,
@@ -152,9 +153,9 @@ WHERE len(p) BETWEEN 6 AND 7 GROUP BY p[2], p[3]
 
 def offer_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer lines that cannot become a clean record, with the first reason."""
-    lines = offer_lines(spark, data_dir)
-    n = F.size(split_all(F.col("line")))
-    price = F.get(split_all(F.col("line")), 4)
+    parts = F.explode(F.array(split_all(F.col("line"))))
+    lines = offer_lines(spark, data_dir).select("file_name", "line_no", "line", parts.alias("_p"))
+    n, price = F.size("_p"), F.get("_p", 4)
     reason = (
         F.when(F.length("line") == 0, F.lit("empty"))
         .when((n < 6) | (n > 7), F.lit("field_count"))

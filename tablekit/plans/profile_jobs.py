@@ -22,6 +22,7 @@ from tablekit.operators.cells import (
     latest_cells,
     read_cells,
     read_staged,
+    split_changes,
     split_points,
     upsert_cells,
 )
@@ -88,11 +89,12 @@ def decode_profiles(cells: DataFrame) -> DataFrame:
 def profile_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the store once, decode info cells into rows and query them with SQL.
 
-    The decoded rows are registered as a view, which every later statement
-    of the job reuses instead of scanning the store again.
+    The decoded rows are written to shared storage behind a view, so later
+    statements on the view don't scan the store again.
     """
-    view = unique_name("profiles")
-    decode_profiles(profile_cells(spark, data_dir)).createOrReplaceTempView(view)
+    view, decoded = unique_name("profiles"), new_run_dir(spark, "profile-rows")
+    decode_profiles(profile_cells(spark, data_dir)).write.mode("errorifexists").parquet(decoded)
+    spark.read.parquet(decoded).createOrReplaceTempView(view)
     return spark.sql(f"SELECT rowkey, name, age, sex FROM {view}")
 
 
@@ -172,12 +174,41 @@ def profile_region_split_points(spark: SparkSession, data_dir: str) -> DataFrame
     return split_points(profile_cells(spark, data_dir), REGION_COUNT)
 
 
-def region_sizes(cells: DataFrame, splits: DataFrame) -> DataFrame:
-    """Visible cells per range under the given split points (for checking)."""
-    keys = [r["rowkey"] for r in splits.orderBy("split_no").collect()]
-    from tablekit.operators.cells import range_ids
+def profile_region_split_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the batch of puts moves the region split points, and the cells that each region loses and gains."""
+    return split_changes(profile_cells(spark, data_dir), profile_puts(spark, data_dir), REGION_COUNT)
 
-    visible = cells.select("rowkey", "family", "qualifier").distinct()
-    return visible.groupBy(range_ids(F.col("rowkey"), keys).alias("range_id")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+
+# Student numbers in legacy row keys (ts57) count from here. New keys have them in full (s020000000057).
+FIRST_STUDENT = 20_000_000_000
+STUDENT_DIGITS = 12
+
+
+def padded_keys(cells: DataFrame) -> DataFrame:
+    """Cells with legacy row keys rewritten in the padded form, each version once.
+
+    A student's cells then lie under one key, whichever form they had. Fails
+    on a number with more digits than the padded form has.
+    """
+    legacy = F.regexp_extract("rowkey", r"\Ats([0-9]+)\z", 1)
+    number = legacy.try_cast("decimal(38,0)") + FIRST_STUDENT
+    too_long = F.raise_error(F.concat(F.lit("student number too long: "), "rowkey")).cast("string")
+    padded = F.concat(F.lit("s"), F.lpad(number.cast("string"), STUDENT_DIGITS, "0"))
+    fits = F.coalesce(number < 10**STUDENT_DIGITS, F.lit(False))
+    key = F.when(legacy == "", F.col("rowkey")).when(fits, padded).otherwise(too_long)
+    return cells.withColumn("rowkey", key).distinct()
+
+
+def profile_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store with padded row keys, and all its versions, to a new location."""
+    target = new_run_dir(spark, "profile-keys")
+    padded_keys(profile_cells(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return read_cells(spark, target)
+
+
+KEY_MIGRATION_SQL = f"""
+SELECT DISTINCT CASE WHEN regexp_full_match(rowkey, 'ts[0-9]+')
+    THEN 's' || lpad(CAST(CAST(substr(rowkey, 3) AS HUGEINT) + {FIRST_STUDENT} AS VARCHAR), {STUDENT_DIGITS}, '0')
+    ELSE rowkey END AS rowkey, family, qualifier, ts, value
+FROM profile_cells
+"""

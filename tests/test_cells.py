@@ -3,9 +3,11 @@ third of all cells."""
 
 import bisect
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablekit.operators.cells import split_points, upsert_cells
+from tablekit.operators.cells import CELL_SCHEMA, split_changes, split_points, upsert_cells
+from tablekit.plans.profile_jobs import padded_keys
 
 
 def test_split_points_with_a_hot_row_key(spark):
@@ -83,3 +85,40 @@ def test_sorted_export_ranges_are_sorted_and_disjoint(spark, scratch):
             assert all(bounds[r] <= k and (bounds[r + 1] is None or k < bounds[r + 1]) for k in flat)
             seen += len(flat)
     assert seen == 2000
+
+
+def test_splits_move_with_a_batch_of_puts(spark, sf001):
+    from tablekit.plans import profile_jobs
+
+    rows = profile_jobs.profile_region_split_rebalance(spark, sf001).orderBy("range_id").collect()
+    stored, puts = [
+        {(r.rowkey, r.family, r.qualifier) for r in table(spark, sf001).collect()}
+        for table in (profile_jobs.profile_cells, profile_jobs.profile_puts)
+    ]
+    old, new = [r.old_start for r in rows[1:]], [r.new_start for r in rows[1:]]
+    assert len(rows) == 16 and old == sorted(set(old)) and new == sorted(set(new))
+    ranges = [(bisect.bisect_right(old, key), bisect.bisect_right(new, key)) for key, _, _ in stored | puts]
+    for i, r in enumerate(rows):
+        assert r.n_before == sum(bisect.bisect_right(old, key) == i for key, _, _ in stored)
+        assert r.n_after == sum(a == i for a, _ in ranges)
+        assert r.n_lost == sum(a == i != b for a, b in ranges)
+        assert r.n_gained == sum(b == i != a for a, b in ranges)
+    sizes = [r.n_after - r.n_lost + r.n_gained for r in rows]
+    assert all(abs(size - len(ranges) / 16) <= 0.1 * len(ranges) / 16 + 10 for size in sizes)
+
+
+def test_splits_of_an_empty_store(spark):
+    empty = spark.createDataFrame([], CELL_SCHEMA)
+    assert split_points(empty, 4).count() == 0
+    assert [tuple(r)[1:] for r in split_changes(empty, empty, 4).collect()] == [(None, None, 0, 0, 0, 0)] * 4
+
+
+def test_padded_row_keys(spark):
+    keys = ["ts57", "ts057", "s020000000057", "ts", "ts5x", "ts5\n", "TS5", ""]
+    cells = spark.createDataFrame([(key, "info", "name", 1, "x") for key in keys], CELL_SCHEMA)
+    once = padded_keys(cells)
+    assert sorted(r.rowkey for r in once.collect()) == sorted(["s020000000057", "ts", "ts5x", "ts5\n", "TS5", ""])
+    assert sorted(padded_keys(once).collect()) == sorted(once.collect())
+    for key in ["ts980000000000", "ts" + "9" * 60]:
+        with pytest.raises(Exception, match="student number too long"):
+            padded_keys(cells.limit(1).withColumn("rowkey", F.lit(key))).collect()
