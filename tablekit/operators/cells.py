@@ -98,11 +98,25 @@ def cells_to_rows(
     return latest.groupBy("rowkey").agg(*picks)
 
 
+def newest_records(cells: DataFrame, columns: list[str], family: str = DEFAULT_FAMILY) -> DataFrame:
+    """One row per row key: the ``ts`` and the ``columns`` of its newest record.
+
+    For tables whose loads replace whole records and stamp all cells of a
+    record alike. A column that the newest record lacks is null, even if an
+    older record has it.
+    """
+    newest, picks = F.max("ts"), []
+    for name in columns:
+        cell = F.max(F.when(F.col("qualifier") == name, F.struct("ts", "value")))
+        picks.append(F.when(cell["ts"] == newest, cell["value"]).alias(name))
+    return cells.where(F.col("family") == family).groupBy("rowkey").agg(newest.alias("ts"), *picks)
+
+
 def rows_to_cells(
     df: DataFrame,
     key: Column | str,
     columns: list[str],
-    ts: int,
+    ts: int | Column,
     family: str = DEFAULT_FAMILY,
 ) -> DataFrame:
     """One text cell per non-null column of each record.
@@ -119,13 +133,13 @@ def rows_to_cells(
         ]
     )
     return (
-        df.select(key_col.alias("rowkey"), F.inline(cells))
+        df.select(key_col.alias("rowkey"), F.lit(ts).cast("bigint").alias("ts"), F.inline(cells))
         .where(F.col("value").isNotNull())
         .select(
             "rowkey",
             F.lit(family).alias("family"),
             "qualifier",
-            F.lit(ts).cast("bigint").alias("ts"),
+            "ts",
             F.col("value").cast(StringType()).alias("value"),
         )
     )

@@ -10,7 +10,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import split_all
@@ -18,9 +18,9 @@ from tablekit.functions.sketches import approx_distinct
 from tablekit.functions.text import composite_key
 from tablekit.operators.cells import (
     bulk_load,
-    cells_to_rows,
     export_sorted,
     latest_cells,
+    newest_records,
     read_cells,
     rows_to_cells,
 )
@@ -32,7 +32,7 @@ KEY_FIELDS = ["sp", "ep", "st"]
 # A price is digits with an optional point and fraction digits.
 PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
-# Version stamp of loaded offer cells.
+# Version stamp of the cells of a table's first offer load.
 OFFER_TS = 1
 
 
@@ -191,40 +191,50 @@ def approx_distinct_routes_per_origin(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def reduce_offers(offers: DataFrame) -> DataFrame:
-    """One record per row key: the greatest (url, sp, ep, st, price, traffic,
+def reduce_offers(offers: DataFrame, *by: str) -> DataFrame:
+    """One record per row key, and value of the columns ``by``: the greatest (url, sp, ep, st, price, traffic,
     hotel) tuple, strings by code point and null lowest. The max combines
     map-side, so the one departure that fills a large share of the lines
     reaches the shuffle as one row per input partition."""
     best = F.max(F.struct(*[F.col(c) for c in OFFER_FIELDS])).alias("_best")
-    return offers.groupBy(offer_key().alias("rowkey")).agg(best).select(
-        "rowkey", *[F.col(f"_best.{c}").alias(c) for c in OFFER_FIELDS]
+    return offers.groupBy(offer_key().alias("rowkey"), *by).agg(best).select(
+        "rowkey", *by, *[F.col(f"_best.{c}").alias(c) for c in OFFER_FIELDS]
     )
 
 
-def offer_records(lines: DataFrame) -> DataFrame:
+def offer_records(lines: DataFrame, keep=()) -> DataFrame:
     """Loadable offers: non-empty lines with at least six fields."""
-    return split_offers(lines, keep=()).where(F.col("n_fields") >= 6).select(*OFFER_FIELDS)
+    return split_offers(lines, keep).where(F.col("n_fields") >= 6).drop("n_fields")
 
 
-def offer_cells(records: DataFrame) -> DataFrame:
+def offer_cells(records: DataFrame, ts: int | Column = OFFER_TS) -> DataFrame:
     """Seven text cells (one per non-null field) per keyed record."""
-    return rows_to_cells(records, "rowkey", OFFER_FIELDS, ts=OFFER_TS)
+    return rows_to_cells(records, "rowkey", OFFER_FIELDS, ts=ts)
 
 
-def ingest_offers(spark: SparkSession, lines: DataFrame, table_path: str, staging_root: str) -> str:
+def ingest_offers(
+    spark: SparkSession, lines: DataFrame, table_path: str, staging_root: str, ts: int = OFFER_TS
+) -> str:
     """The offer load: parse, key, reduce, stage sorted cells, then load.
 
+    Give each load of a table a greater ``ts``. Its records then replace
+    those of earlier loads as a whole (see :func:`read_offers`).
+
     The cells are loaded into ``table_path`` only after the staging export
     finished; the table is appended to, so its other rows stay intact.
     Returns the staged export's path.
     """
-    cells = offer_cells(reduce_offers(offer_records(lines)))
+    cells = offer_cells(reduce_offers(offer_records(lines)), ts)
     staged = export_sorted(cells, staging_root)
     bulk_load(spark, staged, table_path)
     return staged
 
 
+def read_offers(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest record of each offer key, with its version stamp ``ts``."""
+    return newest_records(read_cells(spark, table_path), OFFER_FIELDS)
+
+
 def _load_offer_table(spark: SparkSession, data_dir: str) -> str:
     run = new_run_dir(spark, "offer-load")
     table = f"{run}/table"
@@ -255,8 +265,7 @@ FROM {_KEPT_OFFERS} UNPIVOT (value FOR qualifier IN (url, sp, ep, st, price, tra
 
 def offer_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded offer table read back into one typed row per offer key."""
-    table = _load_offer_table(spark, data_dir)
-    return cells_to_rows(read_cells(spark, table), OFFER_FIELDS, family="info")
+    return read_offers(spark, _load_offer_table(spark, data_dir)).drop("ts")
 
 
 OFFER_READBACK_SQL = f"SELECT * FROM {_KEPT_OFFERS}"
@@ -267,6 +276,43 @@ def crawl_day_of(file_name):
     return F.to_date(F.regexp_extract(file_name, r"offers_([0-9]{8})", 1), "yyyyMMdd")
 
 
+# Loads of one crawl day that its records' stamps can tell apart.
+LOADS_PER_DAY = 1000
+
+
+def load_crawl_days(spark: SparkSession, lines: DataFrame, table_path: str, staging_root: str, load_no: int = 0) -> None:
+    """Load the lines of one or more crawl days, keeping one record per key and day.
+
+    Records are stamped with their crawl day, so a later day's record
+    replaces an earlier one as a whole, in whatever order days are loaded. To
+    load a day again after its lines changed, give a greater ``load_no``.
+    """
+    dated = lines.withColumn("crawl_day", crawl_day_of(F.col("file_name")))
+    stamp = F.date_format("crawl_day", "yyyyMMdd").cast("bigint") * LOADS_PER_DAY + load_no
+    cells = offer_cells(reduce_offers(offer_records(dated, keep=["crawl_day"]), "crawl_day"), stamp)
+    bulk_load(spark, export_sorted(cells, staging_root), table_path)
+
+
+def offer_crawl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all crawl days; each offer key then shows its latest crawled record, and the day it came from."""
+    run = new_run_dir(spark, "offer-refresh")
+    load_crawl_days(spark, offer_lines(spark, data_dir), f"{run}/table", f"{run}/staging")
+    day = F.to_date(F.floor(F.col("ts") / LOADS_PER_DAY).cast("string"), "yyyyMMdd")
+    return read_offers(spark, f"{run}/table").select("rowkey", *OFFER_FIELDS, day.alias("crawl_day"))
+
+
+CRAWL_REFRESH_SQL = f"""
+SELECT rowkey, url, sp, ep, st, price, traffic, hotel, crawl_day FROM (
+  SELECT *, row_number() OVER (PARTITION BY rowkey ORDER BY crawl_day DESC, url DESC, sp DESC, ep DESC, st DESC,
+                               price DESC, traffic DESC, hotel DESC NULLS LAST) AS place
+  FROM (SELECT p[2] || p[3] || p[4] AS rowkey, p[1] AS url, p[2] AS sp, p[3] AS ep, p[4] AS st, p[5] AS price,
+               p[6] AS traffic, p[7] AS hotel,
+               CAST(strptime(regexp_extract(file_name, 'offers_([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS crawl_day
+        FROM (SELECT file_name, {_PARTS} AS p FROM offer_lines WHERE length(line) > 0) WHERE len(p) >= 6))
+WHERE place = 1
+"""
+
+
 # Rank accuracy of the median: within 1/10000 of a group's size.
 MEDIAN_ACCURACY = 10000
 
