@@ -8,8 +8,7 @@ highest count, ties going to the earlier letter; it is the minimum of
 
 The aggregate takes, over a group of strings, the highest count any letter
 reaches within a single string (counts are never summed across strings). It
-is ``min`` of the per-string score, so Spark combines it map-side and a
-large group never gathers in one task. It is written ``(l,n)``, such as
+is the smallest per-string score. It is written ``(l,n)``, such as
 ``(w,3)``; a group whose strings hold no such letter gives ``(a,0)``, and a
 group with no non-null strings gives ``(,0)``.
 """
@@ -18,6 +17,7 @@ from __future__ import annotations
 
 import string
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,18 +51,6 @@ def top_letter(text: Column) -> Column:
     return F.when(s.isNotNull(), F.struct(s["letter"].alias("letter"), (-s["neg"]).alias("n")))
 
 
-def top_letter_text(score: Column) -> Column:
-    """Render a best score as ``(l,n)``; no score renders as ``(,0)``."""
-    return F.when(score.isNull(), F.lit("(,0)")).otherwise(
-        F.concat(F.lit("("), score["letter"], F.lit(","), (-score["neg"]).cast("string"), F.lit(")"))
-    )
-
-
-def top_letter_agg(text: Column) -> Column:
-    """Aggregate: the top letter within any single string of the group, as text."""
-    return top_letter_text(F.min(letter_score(text)))
-
-
 def letter_histogram(df: DataFrame, id_cols: list[str], col: str) -> DataFrame:
     """One row per (ids, letter) with count ``n`` > 0 in the lower-cased text."""
     entries = F.array(
@@ -91,25 +79,28 @@ def _score_sql(arg: str) -> str:
     return f"CASE WHEN {arg} IS NULL THEN NULL ELSE array_min(array({parts})) END"
 
 
+def _top_letter(neg: pd.Series, letter: pd.Series) -> str:
+    scores = [(n, ch) for n, ch in zip(neg, letter) if ch is not None]
+    if not scores:
+        return "(,0)"
+    n, ch = min(scores)
+    return f"({ch},{-int(n)})"
+
+
 def register_functions(spark: SparkSession) -> None:
-    """Make the top-letter functions callable from SQL text.
+    """Make the top-letter aggregate callable from SQL text, as
+
+        SELECT job, top_letter(score.neg, score.letter)
+        FROM (SELECT DISTINCT job, letter_score(ename) AS score FROM staff)
+        GROUP BY job
 
-    * ``letter_score(s)`` and ``top_letter_text(score)``: SQL functions that
-      Spark inlines as native expressions. The aggregate is written
-      ``top_letter_text(min(letter_score(s)))`` and combines map-side, so
-      no group is ever gathered in one task.
+    ``letter_score(s)`` is an SQL function that Spark inlines as native
+    expressions. ``top_letter`` is an aggregate that gets a group's scores in
+    one task, so make them distinct first: there are then at most 26 for each
+    count, however many rows the group has.
     """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION letter_score(s STRING) "
         f"RETURNS STRUCT<neg: INT, letter: STRING> RETURN {_score_sql('s')}"
     )
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION top_letter_text(m STRUCT<neg: INT, letter: STRING>) "
-        "RETURNS STRING RETURN CASE WHEN m IS NULL THEN '(,0)' "
-        "ELSE concat('(', m.letter, ',', CAST(-m.neg AS STRING), ')') END"
-    )
-
-
-# SQL spelling of the native aggregate over a column or expression.
-def top_letter_sql(arg: str) -> str:
-    return f"top_letter_text(min(letter_score({arg})))"
+    spark.udf.register("top_letter", F.pandas_udf(_top_letter, "string"))

@@ -15,36 +15,39 @@ from tablekit.functions.letters import (
     letter_histogram,
     register_functions,
     top_letter,
-    top_letter_sql,
 )
 from tablekit.session import read_table, unique_name
 
 
-def _staff_view(spark: SparkSession, data_dir: str) -> str:
+def _name_scores(spark: SparkSession, data_dir: str, *groups: str) -> str:
+    """A view of the distinct name scores in each group. Names with equal scores are one row."""
     register_functions(spark)
-    view = unique_name("staff_names")
-    read_table(spark, data_dir, "staff").createOrReplaceTempView(view)
+    names, view = unique_name("staff_names"), unique_name("name_scores")
+    read_table(spark, data_dir, "staff").createOrReplaceTempView(names)
+    spark.sql(
+        f"SELECT DISTINCT {', '.join([*groups, 'letter_score(ename) AS score'])} FROM {names}"
+    ).createOrReplaceTempView(view)
     return view
 
 
 def name_top_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job title, the highest count any letter reaches within one name."""
-    view = _staff_view(spark, data_dir)
-    return spark.sql(f"SELECT job, {top_letter_sql('ename')} AS top_letter FROM {view} GROUP BY job")
+    view = _name_scores(spark, data_dir, "job")
+    return spark.sql(f"SELECT job, top_letter(score.neg, score.letter) AS top_letter FROM {view} GROUP BY job")
 
 
 def department_top_letter_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered aggregate called from SQL, grouped by department."""
-    view = _staff_view(spark, data_dir)
-    return spark.sql(
-        f"SELECT deptno, {top_letter_sql('ename')} AS top_letter FROM {view} GROUP BY deptno"
-    )
+    view = _name_scores(spark, data_dir, "deptno")
+    return spark.sql(f"SELECT deptno, top_letter(score.neg, score.letter) AS top_letter FROM {view} GROUP BY deptno")
 
 
 def overall_top_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top letter over the whole staff table, no grouping."""
-    view = _staff_view(spark, data_dir)
-    return spark.sql(f"SELECT {top_letter_sql('ename')} AS top_letter FROM {view}")
+    """The top letter over the whole staff table, no grouping; ``(,0)`` for an empty table."""
+    view = _name_scores(spark, data_dir)
+    return spark.sql(
+        f"SELECT coalesce((SELECT top_letter(score.neg, score.letter) FROM {view}), '(,0)') AS top_letter"
+    )
 
 
 def staff_letter_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from tablekit.functions.letters import letter_histogram, register_functions, top_letter, top_letter_sql
+from tablekit.functions.letters import letter_histogram, register_functions, top_letter
 
 NAMES = ["Wwwaa", "abab", "bbaa", "", "ÉcoLe ", "王小明", "zz Zy", None]
 
@@ -42,6 +42,7 @@ def test_registered_aggregate_in_sql(spark):
     rows = [("x", s) for s in NAMES] + [("only_null", None)]
     spark.createDataFrame(rows, "g string, name string").createOrReplaceTempView("letter_case_names")
     got = {r.g: r.top for r in spark.sql(
-        f"SELECT g, {top_letter_sql('name')} AS top FROM letter_case_names GROUP BY g").collect()}
+        "SELECT g, top_letter(score.neg, score.letter) AS top FROM"
+        " (SELECT DISTINCT g, letter_score(name) AS score FROM letter_case_names) GROUP BY g").collect()}
     best = min((-python_top(s)[1], python_top(s)[0]) for s in NAMES if s is not None)
     assert got == {"x": f"({best[1]},{-best[0]})", "only_null": "(,0)"}
