@@ -43,7 +43,11 @@ RERUN_DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
 
 
 class Warehouse:
-    """A warehouse database with its fact table, in a fresh shared folder."""
+    """A warehouse database with its fact table, in a fresh shared folder.
+
+    Its name is its own, so a reset can't reach a database that something
+    else made.
+    """
 
     def __init__(self, spark: SparkSession, label: str = "warehouse"):
         self.spark = spark
@@ -53,7 +57,14 @@ class Warehouse:
         self.summary = f"{self.db}.{SUMMARY_TABLE}"
         self.fact_location = f"{self.root}/{FACT_TABLE}"
 
-    def set_up(self) -> "Warehouse":
+    def set_up(self, reset: bool = False) -> "Warehouse":
+        """Create what is missing. On request, first drop the database with its tables and start without earlier loads.
+
+        The files of the earlier fact table stay where they are; the new one has a new folder.
+        """
+        if reset:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.db} CASCADE")
+            self.fact_location = new_run_dir(self.spark, FACT_TABLE)
         init_database(self.spark, self.db, f"{self.root}/db")
         create_external_table(self.spark, self.fact, self.fact_location)
         return self

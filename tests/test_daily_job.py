@@ -1,6 +1,7 @@
 """The daily warehouse job over two made-up days, one of them repeated."""
 
-from tablekit.operators.warehouse import partition_counts, run_daily_etl
+from tablekit.operators.warehouse import list_tables, load_partition, partition_counts, publish_summary, run_daily_etl
+from tablekit.plans.warehouse_jobs import Warehouse
 from tablekit.session import unique_name
 
 
@@ -14,3 +15,16 @@ def test_two_days_and_a_rerun(spark, scratch):
     counts = {(r.month_key, r.day_key): r.n_rows for r in partition_counts(spark, f"{db}.emp_fact").collect()}
     assert counts == {(202401, 1): 2, (202401, 2): 2}
     assert [(r.job, r.maxsal, r.minsal) for r in spark.table(f"{db}.emp_summary").collect()] == [("CLERK", 9.0, 2.0)]
+
+
+def test_reset_only_on_request(spark):
+    lines = spark.createDataFrame([("1,A,CLERK,,2020-01-01,5,,10",)], "line string")
+    warehouse = Warehouse(spark, "reset").set_up()
+    load_partition(spark, lines, warehouse.fact, "2024-01-01")
+    publish_summary(spark, warehouse.fact, warehouse.summary, 1)
+    warehouse.set_up()
+    assert warehouse.fact_rows().count() == 1 and list_tables(spark, warehouse.db).count() == 2
+    warehouse.set_up(reset=True)
+    assert warehouse.fact_rows().count() == 0 and list_tables(spark, warehouse.db).count() == 1
+    load_partition(spark, lines, warehouse.fact, "2024-01-02")
+    assert [(r.day_key, r.n_rows) for r in partition_counts(spark, warehouse.fact).collect()] == [(2, 1)]
