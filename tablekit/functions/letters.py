@@ -79,14 +79,6 @@ def _score_sql(arg: str) -> str:
     return f"CASE WHEN {arg} IS NULL THEN NULL ELSE array_min(array({parts})) END"
 
 
-def _top_letter(neg: pd.Series, letter: pd.Series) -> str:
-    scores = [(n, ch) for n, ch in zip(neg, letter) if ch is not None]
-    if not scores:
-        return "(,0)"
-    n, ch = min(scores)
-    return f"({ch},{-int(n)})"
-
-
 def register_functions(spark: SparkSession) -> None:
     """Make the top-letter aggregate callable from SQL text, as
 
@@ -103,4 +95,11 @@ def register_functions(spark: SparkSession) -> None:
         "CREATE OR REPLACE TEMPORARY FUNCTION letter_score(s STRING) "
         f"RETURNS STRUCT<neg: INT, letter: STRING> RETURN {_score_sql('s')}"
     )
-    spark.udf.register("top_letter", F.pandas_udf(_top_letter, "string"))
+
+    # Defined here, it travels to executors that don't have this package.
+    def top_letter_of(neg: pd.Series, letter: pd.Series) -> str:
+        scores = [(n, ch) for n, ch in zip(neg, letter) if ch is not None]
+        n, ch = min(scores, default=(0, ""))
+        return f"({ch},{-int(n)})"
+
+    spark.udf.register("top_letter", F.pandas_udf(top_letter_of, "string"))
