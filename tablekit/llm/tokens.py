@@ -75,7 +75,7 @@ class PieceEncoder(dict):
         if line > 0 and not piece[line - 1].isspace() and PIECE_START.match(" " + piece[line + 1 : line + 2]):
             return self[piece[:line]] + self.tail(piece[line:])  # a single line end between visible characters
         word = piece.rstrip(TAIL)
-        known = self.get(word, self.old.get(word))
+        known = self.get(word, self.old.get(word)) if word.isalpha() else None  # other signs may merge with the tail
         ids = self.whole(" " + piece) if known is None else known + self.tail(piece[len(word) :])
         if len(piece) <= KEPT_LENGTH:
             if len(self) >= KEPT_PIECES:

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablekit.llm import packing, token_files
-from tablekit.llm.tokens import piece_encoder
+from tablekit.llm.tokens import PieceEncoder, piece_encoder
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -27,6 +27,13 @@ def test_pieces_encode_like_whole_texts(texts, name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)[:200]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_known_pieces_do_not_change_longer_ones(name):
+    encoder, whole = PieceEncoder(path(name)), Tokenizer.from_file(path(name))
+    for text in ["[1] and [1],", "see [1] and [1], or [1].", "of it' and it'. or a/ and a/.", 'so (b) and (b). or "c" and "c",']:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts, no_docs, odd_docs):
     whole = Tokenizer.from_file(path(FILES[0]))
     rows = packing.pack_documents(docs, path(FILES[0]), end_id=1, size=256).collect()
