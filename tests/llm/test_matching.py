@@ -17,6 +17,11 @@ def test_repeated_lines_go_and_first_ones_stay(docs, texts, no_docs, odd_docs):
             if window in seen:
                 gone[i].update(range(at, at + run))
             seen.add(window)
+        for at, line in enumerate(worded[i]):
+            if len(line.split()) >= line_dedup.LONG:
+                if line in seen:
+                    gone[i].add(at)
+                seen.add(line)
     found = {row["doc_id"]: row for row in line_dedup.drop_repeated_lines(docs, run, removed_col="n").collect()}
     for i in texts:
         left = [line.strip(" \t\n\v\f\r") for line in (found[i]["text"] or "").split("\n")]
@@ -28,6 +33,19 @@ def test_repeated_lines_go_and_first_ones_stay(docs, texts, no_docs, odd_docs):
     assert line_dedup.drop_repeated_lines(odd_docs).count() == odd_docs.count()
 
 
+def test_long_lines_go_between_different_neighbours(spark):
+    long, thai, rule = " ".join(f"word{i}" for i in range(60)), "ก" * 40, "| - | - | - | - | - |"  # made-up lines
+    texts = [f"{line}\n{i} above\n{line}\n{i} below" if i == 3 else f"{i} above\n{line}\n{i} below" for line in (long, thai, rule, "A heading") for i in range(4)]
+    table = spark.createDataFrame([*enumerate(texts), (99, long)], "doc_id long, text string")
+    found = {row["doc_id"]: (row["text"], row["n"]) for row in line_dedup.drop_repeated_lines(table, removed_col="n").collect()}
+    for first, repeats in ((0, True), (4, True), (8, False), (12, False)):
+        assert found[first] == (texts[first], 0)
+        for i in (1, 2, 3):
+            expected = (f"{i} above\n{i} below", 1 + (i == 3)) if repeats else (texts[first + i], 0)
+            assert found[first + i] == expected
+    assert found[99] == ("", 1)
+
+
 def test_benchmark_windows(spark, docs, texts, no_docs, odd_docs):
     plain = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in text or ""))
     items = {"7": " ".join(texts[3].split()[2:30]), "10": texts[9][:200].upper(), "2": "x", "a": None, "b": "...", "c": "alpha BETA ömikron", "d": "alpha BETA Ömikron"}
