@@ -4,8 +4,8 @@ Short lines such as headings repeat in texts that have nothing else in common, s
 is a passage of its own: it counts as a window by itself, whatever its neighbours.
 
 Each window of consecutive lines selects its smallest line hash as a fingerprint. Equal runs select equal fingerprints,
-so runs without a repeated fingerprint are new and need no more work. The others are compared window by window in both
-directions from the fingerprint, and every window that has an earlier occurrence is deleted.
+so runs without a repeated fingerprint are new and need no more work. The other windows are grouped by the hash of all
+their lines, and every window but the first of its group is deleted.
 """
 
 from __future__ import annotations
