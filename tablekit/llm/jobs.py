@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import decontamination, line_dedup, packing, personal_data, quality, simhash, suffix_dedup, token_files, url_filter, warc
+from tablekit.llm import decontamination, embeddings, line_dedup, packing, personal_data, quality, simhash, suffix_dedup, token_files, url_filter, warc
 from tablekit.session import new_run_dir, read_table
 
 #: Domains and folders whose pages the crawl takes or leaves; the longest one that fits decides.
@@ -100,3 +100,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of every document also stand in an earlier one, and a digest of what is left."""
     found = suffix_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to others at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    found = embeddings.near_vectors(read_table(spark, data_dir, "embeddings"), similarity=0.9)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
