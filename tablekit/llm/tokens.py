@@ -8,6 +8,7 @@ looking them up costs far less than encoding them.
 from __future__ import annotations
 
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -16,15 +17,20 @@ import numpy as np
 PIECE_START = re.compile(r" (?=[^\s\x85\u180e\u200b\ufeff])")
 #: Punctuation that can be cut from the end of a word. An apostrophe can't: it may start a contraction.
 TAIL = '.,;:!?%&$#*|)"-'
-#: Pieces in each of the two generations that a Python worker keeps. When the young one is full, it replaces the old one.
-#: So memory stays bounded, and pieces in use stay.
-KEPT_PIECES = 800_000
+#: Bytes of memory for each of the two generations of pieces that a Python worker keeps. When the young one is full, it
+#: replaces the old one. So memory stays bounded, and pieces in use stay. A piece takes about so much besides its contents.
+KEPT_BYTES, PIECE_BYTES = 160 << 20, 190
 #: Longer words are rare, and keeping them would cost much memory.
 KEPT_LENGTH = 48
 #: Unseen words that are encoded in one call.
 JOINED_WORDS = 500
 
 
+def all_letters(word: str) -> bool:
+    """Whether a word is still made of letters alone when a tokenizer has normalized it."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class PieceEncoder(dict):
     """Maps the text after a space to its ids, as little-endian unsigned 32-bit integers."""
 
@@ -33,8 +39,9 @@ class PieceEncoder(dict):
 
         super().__init__()
         self.old: dict[str, bytes] = {}
+        self.size = 0
         self.tokenizer = Tokenizer.from_file(path)
-        self.tail = lru_cache(maxsize=100_000)(self.whole)
+        self.short_tail = lru_cache(maxsize=100_000)(self.whole)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         first, last = np.zeros((2, max(vocabulary.values()) + 1), bool)
@@ -45,11 +52,18 @@ class PieceEncoder(dict):
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def tail(self, text: str) -> bytes:
+        return self.short_tail(text) if len(text) <= KEPT_LENGTH else self.whole(text)
+
+    def keep(self, piece: str, ids: bytes) -> None:
+        self[piece] = ids
+        self.size += PIECE_BYTES + 2 * len(piece) + len(ids)
+
     def learn(self, parts: list[str]) -> None:
         """Encode the unseen words among a text's parts, many in one call."""
         unseen = {part.rstrip(TAIL) for part in set(parts) if part not in self}
-        unseen = [word for word in unseen if word not in self and word not in self.old and len(word) <= KEPT_LENGTH and word.isalpha()]
-        if len(self) + len(unseen) > KEPT_PIECES:
+        unseen = [word for word in unseen if word not in self and word not in self.old and len(word) <= KEPT_LENGTH and all_letters(word)]
+        if self.size > KEPT_BYTES:
             self.age()
         for at in range(0, len(unseen), JOINED_WORDS):
             words = unseen[at : at + JOINED_WORDS]
@@ -58,16 +72,18 @@ class PieceEncoder(dict):
             if len(ends) == len(words):  # else a letter unknown to the tokenizer; its word is encoded when looked up
                 flat, start = ids.tobytes(), 0
                 for word, end in zip(words, (ends * 4).tolist(), strict=True):
-                    self[word] = flat[start:end]
+                    self.keep(word, flat[start:end])
                     start = end
 
     def age(self) -> None:
         self.old = dict(self)
         self.clear()
+        self.size = 0
 
     def __missing__(self, piece: str) -> bytes:
         if piece in self.old:
-            self[piece] = ids = self.old[piece]
+            ids = self.old[piece]
+            self.keep(piece, ids)
             return ids
         if not PIECE_START.match(" " + piece[:1]):
             raise ValueError("white space at the start of a piece")
@@ -75,12 +91,12 @@ class PieceEncoder(dict):
         if line > 0 and not piece[line - 1].isspace() and PIECE_START.match(" " + piece[line + 1 : line + 2]):
             return self[piece[:line]] + self.tail(piece[line:])  # a single line end between visible characters
         word = piece.rstrip(TAIL)
-        known = self.get(word, self.old.get(word)) if word.isalpha() else None  # other signs may merge with the tail
+        known = self.get(word, self.old.get(word)) if all_letters(word) else None  # other signs may merge with the tail
         ids = self.whole(" " + piece) if known is None else known + self.tail(piece[len(word) :])
         if len(piece) <= KEPT_LENGTH:
-            if len(self) >= KEPT_PIECES:
+            if self.size > KEPT_BYTES:
                 self.age()
-            self[piece] = ids
+            self.keep(piece, ids)
         return ids
 
     def encode(self, text: str | None) -> bytes:

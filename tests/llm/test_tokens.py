@@ -2,13 +2,14 @@
 
 import binascii
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tablekit.llm import packing, token_files
+from tablekit.llm import packing, token_files, tokens
 from tablekit.llm.tokens import PieceEncoder, piece_encoder
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -34,6 +35,24 @@ def test_known_pieces_do_not_change_longer_ones(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_one_encoder_for_many_texts(name):
+    """Made-up texts of letters that change when they are lower-cased or composed, beside all kinds of punctuation."""
+    encoder, whole, draw = PieceEncoder(path(name)), Tokenizer.from_file(path(name)), random.Random(11)
+    words = ["GAZETESİ", "İ", "क़", "ΟΔΟΣ", "ﬁn", "straße", "e\u0301t", "Wort", "it's", "中文", "ab12", "ǅ"]
+    for text in ["a GAZETESİ ve GAZETESİ, x", *("".join(draw.choice(words) + draw.choice(["", ",", ".", '"', "-", ")", "'"]) + draw.choice([" ", " ", "\n", "  "]) for _ in range(12)) for _ in range(3000))]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_encoder_keeps_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_BYTES", 20_000)
+    encoder, whole = PieceEncoder(path(FILES[1])), Tokenizer.from_file(path(FILES[1]))
+    for start in range(0, 5000, 50):
+        text = " ".join(f"word{i}. {'x' * (i % 60)}y" for i in range(start, start + 50))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert encoder.size < 60_000 and len(encoder) + len(encoder.old) < 600
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts, no_docs, odd_docs):
     whole = Tokenizer.from_file(path(FILES[0]))
     rows = packing.pack_documents(docs, path(FILES[0]), end_id=1, size=256).collect()
