@@ -59,9 +59,9 @@ class PieceEncoder(dict):
         self[piece] = ids
         self.size += PIECE_BYTES + 2 * len(piece) + len(ids)
 
-    def learn(self, parts: list[str]) -> None:
-        """Encode the unseen words among a text's parts, many in one call."""
-        unseen = {part.rstrip(TAIL) for part in set(parts) if part not in self}
+    def learn(self, parts: set[str]) -> None:
+        """Encode the unseen words among a text's unseen parts, many in one call."""
+        unseen = {part.rstrip(TAIL) for part in parts}
         unseen = [word for word in unseen if word not in self and word not in self.old and len(word) <= KEPT_LENGTH and all_letters(word)]
         if self.size > KEPT_BYTES:
             self.age()
@@ -105,13 +105,17 @@ class PieceEncoder(dict):
             return b""
         if any(token in text for token in self.special):
             return self.whole(text)
-        parts = text.split(" ")
-        self.learn(parts[1:])
+        first, *parts = text.split(" ")
+        ids = list(map(self.get, parts))
+        unseen = [at for at, known in enumerate(ids) if known is None]
+        self.learn({parts[at] for at in unseen})
         try:
-            return self.whole(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
+            for at in unseen:
+                ids[at] = self[parts[at]]
         except ValueError:
-            parts = PIECE_START.split(text)
-            return self.whole(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
+            first, *parts = PIECE_START.split(text)
+            ids = map(self.__getitem__, parts)
+        return self.whole(first) + b"".join(ids)
 
 
 @lru_cache(maxsize=2)
