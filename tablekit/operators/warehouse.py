@@ -4,7 +4,9 @@ The fact table is a comma-delimited text table declared over its own
 directory and partitioned by ``month_key`` (yyyyMM) and ``day_key`` (day of
 month). Daily drops are parsed leniently and appended into one day's
 partition; a rerun can overwrite exactly that partition. A summary of the
-whole table is published as a managed table.
+whole table is published as a managed table. The daily job makes it from
+partial summaries, one per day, so a run reads one day of the fact table
+however long its history is.
 
 Everything goes through the session catalog with plain Spark SQL DDL and
 ``INSERT ... PARTITION``; no Hive support is needed.
@@ -14,12 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.parsing import NULL_TOKEN, is_blank, split_all, typed_fields
 from tablekit.operators.stats import extremes_by
-from tablekit.session import unique_name
+from tablekit.session import new_run_dir, unique_name
 from tablekit.sources.delimited import EMPLOYEE_FIELDS
 
 FACT_COLUMNS = [name for name, _ in EMPLOYEE_FIELDS]
@@ -162,6 +164,61 @@ def publish_summary(
     extremes_by(spark.table(table), "job", "sal", run_ts).write.mode(mode).saveAsTable(target)
 
 
+def create_day_summaries(spark: SparkSession, fact: str, table: str) -> None:
+    """Create the table of partial summaries per day and job, if it does not exist, from what ``fact`` holds."""
+    if spark.catalog.tableExists(table):
+        return
+    spark.sql(
+        f"""
+        CREATE TABLE {table} (job STRING, maxsal DOUBLE, minsal DOUBLE, n_rows BIGINT, month_key INT, day_key INT)
+        USING parquet PARTITIONED BY (month_key, day_key)
+        """
+    )
+    spark.sql(f"INSERT INTO {table} SELECT {DAY_SUMMARY}, month_key, day_key FROM {fact} GROUP BY month_key, day_key, job")
+
+
+DAY_SUMMARY = "job, max(sal) AS maxsal, min(sal) AS minsal, count(*) AS n_rows"
+
+
+def summarise_day(spark: SparkSession, fact: str, table: str, run_date: dt.date | str) -> None:
+    """Replace one day's partial summary by that of its partition of ``fact``; only that partition is read."""
+    month_key, day_key = date_keys(run_date)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION (month_key = {month_key}, day_key = {day_key}) "
+        f"SELECT {DAY_SUMMARY} FROM {fact} WHERE month_key = {month_key} AND day_key = {day_key} GROUP BY job"
+    )
+
+
+def publish_day_summaries(
+    spark: SparkSession, table: str, target: str, run_date: dt.date | str, run_ts: int
+) -> dict[str, int]:
+    """Replace the published summary by the merged summaries of all days.
+
+    Returns how many rows the day ``run_date`` holds (``n_loaded``), how many
+    jobs the summary has (``n_jobs``), and how many of them are new or have
+    other extremes than before (``n_changed``).
+    """
+    month_key, day_key = date_keys(run_date)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} (maxsal DOUBLE, minsal DOUBLE, job STRING, htime BIGINT) USING parquet")
+    # A table can't be overwritten while it is read, so the comparison needs a copy.
+    before, copy = spark.table(target).select("job", F.struct("maxsal", "minsal").alias("before")), new_run_dir(spark, "summary-before")
+    before.write.parquet(copy)
+    before = spark.read.schema(before.schema).parquet(copy)
+    of_day = (F.col("month_key") == month_key) & (F.col("day_key") == day_key)
+    merged = spark.table(table).groupBy("job").agg(
+        F.max("maxsal").alias("maxsal"), F.min("minsal").alias("minsal"), F.sum(F.when(of_day, F.col("n_rows"))).alias("n_rows")
+    )
+    compared = merged.alias("m").join(before.alias("b"), F.col("m.job").eqNullSafe(F.col("b.job")), "left")
+    changed = ~F.struct("maxsal", "minsal").eqNullSafe(F.col("before"))
+    counts, view = Observation(), unique_name("summary_rows")
+    compared.observe(
+        counts, F.sum("n_rows").alias("n_loaded"), F.count(F.lit(1)).alias("n_jobs"), F.count_if(changed).alias("n_changed")
+    ).select("maxsal", "minsal", "m.job", F.lit(run_ts).cast("bigint").alias("htime")).createOrReplaceTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+    return {name: value or 0 for name, value in counts.get.items()}
+
+
 def run_daily_etl(
     spark: SparkSession,
     lines: DataFrame,
@@ -173,16 +230,23 @@ def run_daily_etl(
     fact_name: str = "emp_fact",
     summary_name: str = "emp_summary",
     mode: str = "append",
-    summary_mode: str = "overwrite",
-) -> None:
+) -> dict[str, int]:
     """The daily job: set up (idempotent), load the day, publish the summary anew.
 
     It runs every day with the same names. ``mode="overwrite"`` repeats a day.
+    Partial summaries of the days are kept in ``<summary_name>_days``. Returns
+    the number of lines given (``n_lines``) and the counts of
+    :func:`publish_day_summaries`.
     """
+    fact, days = f"{db}.{fact_name}", f"{db}.{summary_name}_days"
     init_database(spark, db, db_location)
-    create_external_table(spark, f"{db}.{fact_name}", fact_location)
-    load_partition(spark, lines, f"{db}.{fact_name}", run_date, mode=mode)
-    publish_summary(spark, f"{db}.{fact_name}", f"{db}.{summary_name}", run_ts, mode=summary_mode)
+    if not spark.catalog.tableExists(fact):
+        create_external_table(spark, fact, fact_location)
+    create_day_summaries(spark, fact, days)
+    given = Observation()
+    load_partition(spark, lines.observe(given, F.count(F.lit(1)).alias("n_lines")), fact, run_date, mode=mode)
+    summarise_day(spark, fact, days, run_date)
+    return given.get | publish_day_summaries(spark, days, f"{db}.{summary_name}", run_date, run_ts)
 
 
 def list_tables(spark: SparkSession, db: str) -> DataFrame:

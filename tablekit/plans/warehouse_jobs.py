@@ -25,6 +25,7 @@ from tablekit.operators.warehouse import (
     parse_warehouse_lines,
     partition_counts,
     publish_summary,
+    run_daily_etl,
     with_date_keys,
 )
 from tablekit.plans import _sqltext as q
@@ -114,6 +115,36 @@ def daily_warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(wh.summary)
 
 
+def rebuild(warehouse: Warehouse, drops: DataFrame) -> DataFrame:
+    """Reset a warehouse, run the daily job for each arrival day of the drops in order, and log the runs.
+
+    One row per run: its day, the lines given, the rows that the day's
+    partition then holds, the jobs in the published summary, and how many of
+    these are new or changed. The log is also kept as a table of the warehouse.
+    """
+    spark = warehouse.spark
+    warehouse.set_up(reset=True)
+    runs = []
+    for (day,) in drops.select("drop_day").distinct().orderBy("drop_day").collect():
+        counts = run_daily_etl(
+            spark, drops.where(F.col("drop_day") == F.lit(day)), day, RUN_TS,
+            warehouse.db, f"{warehouse.root}/db", warehouse.fact_location, FACT_TABLE, SUMMARY_TABLE,
+        )
+        runs.append((day, *(counts[name] for name in RUN_COUNTS)))
+    log = f"{warehouse.db}.emp_runs"
+    schema = ", ".join(["run_day date", *(f"{name} bigint" for name in RUN_COUNTS)])
+    spark.createDataFrame(runs, schema).coalesce(1).write.saveAsTable(log)
+    return spark.table(log)
+
+
+RUN_COUNTS = ["n_lines", "n_loaded", "n_jobs", "n_changed"]
+
+
+def warehouse_rebuild_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse day by day from all drops, and return what every daily run loaded and changed."""
+    return rebuild(Warehouse(spark, "rebuild"), drops(spark, data_dir))
+
+
 def warehouse_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every drop day and list each partition with its row count."""
     wh = Warehouse(spark, "partition-counts").set_up()
@@ -175,6 +206,18 @@ SELECT max(sal) AS maxsal, min(sal) AS minsal, job, CAST({RUN_TS} AS BIGINT) AS
 FROM {_PARSED} GROUP BY job
 """
 
+REBUILD_LOG_SQL = f"""
+WITH days AS (SELECT drop_day AS run_day, count(*) AS n_lines FROM emp_drops GROUP BY ALL),
+loaded AS (SELECT drop_day AS run_day, count(*) AS n_loaded FROM {_PARSED} GROUP BY ALL),
+published AS (SELECT run_day, job, max(sal) AS maxsal, min(sal) AS minsal
+              FROM days JOIN {_PARSED} ON drop_day <= run_day GROUP BY ALL),
+compared AS (SELECT run_day, lag(run_day) OVER w IS NULL OR maxsal IS DISTINCT FROM lag(maxsal) OVER w
+                    OR minsal IS DISTINCT FROM lag(minsal) OVER w AS changed
+             FROM published WINDOW w AS (PARTITION BY job ORDER BY run_day))
+SELECT run_day, n_lines, coalesce(n_loaded, 0) AS n_loaded, count(changed) AS n_jobs, CAST(count_if(changed) AS BIGINT) AS n_changed
+FROM days LEFT JOIN loaded USING (run_day) LEFT JOIN compared USING (run_day) GROUP BY ALL
+"""
+
 PARTITION_COUNTS_SQL = f"SELECT month_key, day_key, count(*) AS n_rows FROM {_PARSED} GROUP BY ALL"
 
 RECREATE_READ_SQL = f"SELECT {_FACT} FROM {_PARSED} WHERE drop_day = DATE '{RERUN_DAYS[1]}'"
