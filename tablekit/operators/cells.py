@@ -9,12 +9,20 @@ code-point order. An absent value is an absent cell.
 All resolution is a ``max(struct(...))`` aggregate, which Spark combines
 map-side: even a row key holding a large share of all cells reaches the
 shuffle as one partial row per input partition and cell.
+
+A bulk-loaded table owns no files of its own. It is a small list of folders,
+each a staged export or a plain cell table, which readers follow. So a load
+writes nothing but a line of the list, and cells are written once, when they
+are staged. A staging folder has such a list too: its newest export is the live
+one. Earlier files stay where they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -183,9 +191,9 @@ def export_sorted(
 ) -> str:
     """Stage cells as Parquet files sorted by key, for bulk loading.
 
-    Files go under ``<staging_root>/<export id>/family=<f>/range_id=<r>/``;
-    every export takes a fresh export id, so earlier staging output is
-    superseded (the returned path names the new set) and never removed.
+    Files go under ``<staging_root>/<export id>/family=<f>/range_id=<r>/``, and
+    the path up to the export id is returned. When all files are written, the
+    export takes the place of earlier ones (see :func:`newest_export`).
     ``range_id`` is the number of ``split_keys`` at or below the row key; with
     no split keys, ``num_ranges`` key ranges are chosen by sampling.
 
@@ -217,6 +225,7 @@ def export_sorted(
         .partitionBy("family", "range_id")
         .parquet(staged_path)
     )
+    add_folder(cells.sparkSession, export_list(staging_root), staged_path)
     return staged_path
 
 
@@ -228,16 +237,63 @@ def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
 
 
+def export_list(staging_root: str) -> str:
+    return f"{staging_root.rstrip('/')}/finished-exports"
+
+
+def newest_export(spark: SparkSession, staging_root: str) -> str:
+    """Path of the live export of a staging folder: the one that finished last."""
+    exports = folders(spark, export_list(staging_root))
+    if not exports:
+        raise FileNotFoundError(f"no finished export in {staging_root}")
+    return exports[-1][0]
+
+
+FOLDER_SCHEMA = "number bigint, folder string, staged boolean"
+
+
+def folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """The folders of a list in order, and which of them are staged exports; none if there is no such list.
+
+    Loads add one line each, so the list is short however large the data is.
+    """
+    try:
+        rows = spark.read.schema(FOLDER_SCHEMA).parquet(path).distinct().orderBy("number", "folder").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [(row["folder"], row["staged"]) for row in rows]
+
+
+def add_folder(spark: SparkSession, path: str, folder: str, staged: bool = True) -> None:
+    """Add a folder to the end of a list. Adding it again changes nothing."""
+    known = folders(spark, path)
+    if (folder, staged) not in known:
+        spark.createDataFrame([(len(known), folder, staged)], FOLDER_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def bulk_load(spark: SparkSession, staged_path: str, table_path: str) -> None:
-    """Append a staged export to a stored cell table.
+    """Take a staged export into a table as it is; loading it again changes nothing.
 
-    The table is only ever appended to; scans resolve versions, so they see
-    both the earlier cells and the loaded ones.
+    No cell is read or written. Scans resolve versions, so they see both the
+    earlier cells and the loaded ones.
     """
-    staged = read_staged(spark, staged_path).select(*CELL_COLUMNS)
-    staged.sortWithinPartitions("rowkey", "family", "qualifier", F.col("ts").desc()).write.mode(
-        "append"
-    ).parquet(table_path)
+    add_folder(spark, table_path, staged_path)
+
+
+def attach_cells(spark: SparkSession, cells_path: str, table_path: str) -> None:
+    """Take a plain stored cell table into a bulk-loaded one as it is."""
+    add_folder(spark, table_path, cells_path, staged=False)
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """Scan a bulk-loaded table: every version of every cell, from all of its folders."""
+    loads = folders(spark, table_path)
+    if not loads:
+        return spark.createDataFrame([], CELL_SCHEMA)
+    parts = [read_staged(spark, folder).select(*CELL_COLUMNS) if staged else read_cells(spark, folder) for folder, staged in loads]
+    return reduce(DataFrame.union, parts)
 
 
 def split_points(cells: DataFrame, n_ranges: int) -> DataFrame:

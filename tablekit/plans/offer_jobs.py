@@ -21,7 +21,7 @@ from tablekit.operators.cells import (
     export_sorted,
     latest_cells,
     newest_records,
-    read_cells,
+    read_loaded,
     rows_to_cells,
 )
 from tablekit.session import new_run_dir, read_table
@@ -213,7 +213,7 @@ def offer_cells(records: DataFrame, ts: int | Column = OFFER_TS) -> DataFrame:
 
 
 def ingest_offers(
-    spark: SparkSession, lines: DataFrame, table_path: str, staging_root: str, ts: int = OFFER_TS
+    spark: SparkSession, lines: DataFrame, table_path: str, staging_root: str, ts: int
 ) -> str:
     """The offer load: parse, key, reduce, stage sorted cells, then load.
 
@@ -221,7 +221,7 @@ def ingest_offers(
     those of earlier loads as a whole (see :func:`read_offers`).
 
     The cells are loaded into ``table_path`` only after the staging export
-    finished; the table is appended to, so its other rows stay intact.
+    finished; its other rows stay intact.
     Returns the staged export's path.
     """
     cells = offer_cells(reduce_offers(offer_records(lines)), ts)
@@ -232,19 +232,19 @@ def ingest_offers(
 
 def read_offers(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest record of each offer key, with its version stamp ``ts``."""
-    return newest_records(read_cells(spark, table_path), OFFER_FIELDS)
+    return newest_records(read_loaded(spark, table_path), OFFER_FIELDS)
 
 
 def _load_offer_table(spark: SparkSession, data_dir: str) -> str:
     run = new_run_dir(spark, "offer-load")
     table = f"{run}/table"
-    ingest_offers(spark, offer_lines(spark, data_dir), table, f"{run}/staging")
+    ingest_offers(spark, offer_lines(spark, data_dir), table, f"{run}/staging", OFFER_TS)
     return table
 
 
 def offer_bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible cells of the offer table after the bulk load."""
-    return latest_cells(read_cells(spark, _load_offer_table(spark, data_dir)))
+    return latest_cells(read_loaded(spark, _load_offer_table(spark, data_dir)))
 
 
 _KEPT_OFFERS = f"""(SELECT rowkey, url, sp, ep, st, price, traffic, hotel FROM (
@@ -285,8 +285,10 @@ def load_crawl_days(spark: SparkSession, lines: DataFrame, table_path: str, stag
 
     Records are stamped with their crawl day, so a later day's record
     replaces an earlier one as a whole, in whatever order days are loaded. To
-    load a day again after its lines changed, give a greater ``load_no``.
+    load a day again after its lines changed, give a greater ``load_no``, up to 999.
     """
+    if not 0 <= load_no < LOADS_PER_DAY:
+        raise ValueError(f"load_no must be from 0 to {LOADS_PER_DAY - 1}: {load_no}")
     dated = lines.withColumn("crawl_day", crawl_day_of(F.col("file_name")))
     stamp = F.date_format("crawl_day", "yyyyMMdd").cast("bigint") * LOADS_PER_DAY + load_no
     cells = offer_cells(reduce_offers(offer_records(dated, keep=["crawl_day"]), "crawl_day"), stamp)

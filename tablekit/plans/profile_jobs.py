@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.cells import (
     CELL_COLUMNS,
+    attach_cells,
     bulk_load,
     cell_counts,
     cell_versions,
@@ -20,13 +21,15 @@ from tablekit.operators.cells import (
     cells_to_rows,
     export_sorted,
     latest_cells,
+    newest_export,
     read_cells,
+    read_loaded,
     read_staged,
     split_changes,
     split_points,
     upsert_cells,
 )
-from tablekit.session import new_run_dir, read_table, unique_name
+from tablekit.session import new_run_dir, read_table, table_path, unique_name
 
 # Split keys of the staging export: three key ranges.
 EXPORT_SPLIT_KEYS = ["s020000000500", "s020000005000"]
@@ -124,10 +127,10 @@ WHERE rn = 1
 
 
 def profile_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the cells as sorted files over three key ranges and read them back."""
+    """Stage the cells as sorted files over three key ranges and read the live export back."""
     staging_root = new_run_dir(spark, "profile-staging")
-    staged = export_sorted(profile_cells(spark, data_dir), staging_root, split_keys=EXPORT_SPLIT_KEYS)
-    return read_staged(spark, staged).select("range_id", *CELL_COLUMNS)
+    export_sorted(profile_cells(spark, data_dir), staging_root, split_keys=EXPORT_SPLIT_KEYS)
+    return read_staged(spark, newest_export(spark, staging_root)).select("range_id", *CELL_COLUMNS)
 
 
 SORTED_EXPORT_SQL = f"""
@@ -138,17 +141,16 @@ FROM profile_cells
 
 
 def profile_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the store and then the staged puts by bulk load; scan the result.
+    """Load the staged puts into the stored profile table; scan the result.
 
-    Both loads stage sorted files first and append them to the table only
-    after staging succeeded; the table's files are never rewritten.
+    The puts are loaded only after their staging succeeded. The store's own
+    files are taken in as they are, and neither copied nor rewritten.
     """
     run = new_run_dir(spark, "profile-bulk")
-    table = f"{run}/table"
-    for batch in (profile_cells(spark, data_dir), profile_puts(spark, data_dir)):
-        staged = export_sorted(batch, f"{run}/staging", split_keys=EXPORT_SPLIT_KEYS)
-        bulk_load(spark, staged, table)
-    return latest_cells(read_cells(spark, table))
+    attach_cells(spark, table_path(data_dir, "profile_cells"), f"{run}/table")
+    staged = export_sorted(profile_puts(spark, data_dir), f"{run}/staging", split_keys=EXPORT_SPLIT_KEYS)
+    bulk_load(spark, staged, f"{run}/table")
+    return latest_cells(read_loaded(spark, f"{run}/table"))
 
 
 BULK_LOAD_SQL = "SELECT * FROM " + _LATEST.format(

@@ -87,6 +87,33 @@ def test_sorted_export_ranges_are_sorted_and_disjoint(spark, scratch):
     assert seen == 2000
 
 
+def test_loads_take_staged_files_in_as_they_are(spark, scratch):
+    import glob
+
+    from tablekit.operators.cells import attach_cells, bulk_load, export_sorted, newest_export, read_loaded, read_staged
+
+    batch = lambda *rows: spark.createDataFrame([(key, "info", "name", ts, value) for key, ts, value in rows], CELL_SCHEMA)
+    values = lambda cells: sorted((row.rowkey, row.ts, row.value) for row in cells.collect())
+    table, staging, stored = f"{scratch}/table", f"{scratch}/staging", f"{scratch}/stored"
+    assert values(read_loaded(spark, table)) == []
+    with pytest.raises(FileNotFoundError):
+        newest_export(spark, staging)
+    batch(("a", 1, "old")).write.parquet(stored)
+    attach_cells(spark, stored, table)
+    first = export_sorted(batch(("a", 2, "new"), ("b", 1, "x")), staging)
+    bulk_load(spark, first, table)
+    cells_written = lambda: {path for path in glob.glob(f"{scratch}/**/*.parquet", recursive=True) if "family=" in path}
+    before = cells_written()
+    bulk_load(spark, first, table)  # again, as after a restart
+    assert values(read_loaded(spark, table)) == [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "x")]
+    second = export_sorted(batch(("c", 1, "y")), staging)
+    assert newest_export(spark, staging) == second and values(read_staged(spark, second)) == [("c", 1, "y")]
+    assert values(read_loaded(spark, table)) == [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "x")]
+    bulk_load(spark, second, table)
+    assert ("c", 1, "y") in values(read_loaded(spark, table))
+    assert before < cells_written() and all("/staging/" in path for path in cells_written())
+
+
 def test_splits_move_with_a_batch_of_puts(spark, sf001):
     from tablekit.plans import profile_jobs
 

@@ -1,6 +1,8 @@
 """Offer row keys on lines built here (made up for the test): keys without a
 separator collide when origin and destination split differently."""
 
+import pytest
+
 from tablekit.plans.offer_jobs import ingest_offers, key_collisions, load_crawl_days, read_offers
 
 # Made-up crawl lines: url, origin, destination, start, price, traffic, hotel.
@@ -45,3 +47,5 @@ def test_crawl_days_in_any_order(spark, scratch):
     assert load("20240101", "z,a,b,1,100,bus,inn") == ("m", "90", "")
     assert load("20240102", "m,a,b,1,90,bus,") == ("m", "90", "")
     assert load("20240102", "c,a,b,1,95,bus", load_no=1) == ("c", "95", None)
+    with pytest.raises(ValueError):
+        load("20240102", "c,a,b,1,95,bus", load_no=1000)
