@@ -9,7 +9,7 @@ import duckdb
 TABLES = [
     "departments", "salary_bands", "staff", "emp_drops", "hr_json",
     "offer_lines", "profile_cells", "profile_puts", "course_scores",
-    "stream_log", "stream_commits",
+    "stream_log", "stream_commits", "drop_arrivals",
 ]
 
 
