@@ -297,8 +297,12 @@ def load_crawl_days(spark: SparkSession, lines: DataFrame, table_path: str, stag
 
 def offer_crawl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all crawl days; each offer key then shows its latest crawled record, and the day it came from."""
+    return latest_crawled_offers(spark, offer_lines(spark, data_dir))
+
+
+def latest_crawled_offers(spark: SparkSession, lines: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "offer-refresh")
-    load_crawl_days(spark, offer_lines(spark, data_dir), f"{run}/table", f"{run}/staging")
+    load_crawl_days(spark, lines, f"{run}/table", f"{run}/staging")
     day = F.to_date(F.floor(F.col("ts") / LOADS_PER_DAY).cast("string"), "yyyyMMdd")
     return read_offers(spark, f"{run}/table").select("rowkey", *OFFER_FIELDS, day.alias("crawl_day"))
 
@@ -315,6 +319,46 @@ WHERE place = 1
 """
 
 
+def overnight_trips(offers: DataFrame) -> DataFrame:
+    """Per city pair and departure day, the cheapest trip of two days with a night at a stop, beside the direct offer.
+
+    The first offer of a trip has a hotel, and the second goes on the next day.
+    Only the cheapest offer of each city pair and day can be part of a cheapest
+    trip, so offers are reduced to these before they are joined at the stop.
+    """
+    day = F.regexp_extract("st", r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    counting = is_priced(F.col("price")) & ~F.coalesce(is_priced(F.col("traffic")), F.lit(False))
+    priced = offers.where(counting).select("sp", "ep", day.alias("day"), F.trim("price").cast("double").alias("price"), (F.length("hotel") > 0).alias("stay"))
+    cheapest = priced.where("day IS NOT NULL").groupBy("sp", "ep", "day").agg(
+        F.min("price").alias("direct_price"), F.min(F.when(F.col("stay"), F.col("price"))).alias("stay_price")
+    )
+    first = cheapest.where("stay_price IS NOT NULL AND sp != ep").selectExpr("sp", "ep stop", "day depart_day", "date_add(day, 1) next_day", "stay_price")
+    second = cheapest.where("sp != ep").selectExpr("sp stop", "ep", "day next_day", "direct_price second_price")
+    trips = first.join(second, ["stop", "next_day"]).where("sp != ep")
+    best = F.min(F.struct((F.col("stay_price") + F.col("second_price")).alias("total_price"), "stop")).alias("best")
+    found = trips.groupBy("sp", "ep", "depart_day").agg(best)
+    direct = cheapest.selectExpr("sp", "ep", "day depart_day", "direct_price")
+    return found.join(direct, ["sp", "ep", "depart_day"], "left").select("sp", "ep", "depart_day", "best.total_price", "best.stop", "direct_price")
+
+
+def overnight_trip_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest two-day trips among the latest crawled offers."""
+    return overnight_trips(latest_crawled_offers(spark, offer_lines(spark, data_dir)))
+
+
+OVERNIGHT_TRIPS_SQL = f"""
+WITH counting AS (
+  SELECT sp, ep, hotel, {_duck_price('price')} AS price, TRY_CAST(regexp_extract(st, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS day
+  FROM ({CRAWL_REFRESH_SQL}) WHERE {_duck_price('price')} IS NOT NULL AND {_duck_price('traffic')} IS NULL),
+trips AS (SELECT a.sp, b.ep, a.day AS depart_day, a.price + b.price AS total_price, a.ep AS stop
+          FROM counting a JOIN counting b ON b.sp = a.ep AND b.day = a.day + 1
+          WHERE a.hotel <> '' AND a.sp <> a.ep AND b.sp <> b.ep AND a.sp <> b.ep)
+SELECT t.sp, t.ep, t.depart_day, min(total_price) AS total_price, arg_min(stop, (total_price, stop)) AS stop,
+       (SELECT min(price) FROM counting c WHERE c.sp = t.sp AND c.ep = t.ep AND c.day = t.depart_day) AS direct_price
+FROM trips t GROUP BY t.sp, t.ep, t.depart_day
+"""
+
+
 # Rank accuracy of the median: within 1/10000 of a group's size.
 MEDIAN_ACCURACY = 10000
 

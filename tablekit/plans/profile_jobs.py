@@ -214,3 +214,48 @@ SELECT DISTINCT CASE WHEN regexp_full_match(rowkey, 'ts[0-9]+')
     ELSE rowkey END AS rowkey, family, qualifier, ts, value
 FROM profile_cells
 """
+
+
+# A student's key, its typed columns, and the spellings of a sex that count.
+STUDENT_KEY = r"\As[0-9]{12}\z"
+STUDENT_COLUMNS = ["name", "age", "sex", "city", "email", "phone"]
+SEXES = {"M": ["man", "men", "male", "m"], "F": ["woman", "women", "female", "f"]}
+
+
+def student_records(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """One typed row per student with info cells, after the puts, whichever form the student's row keys had.
+
+    An age is one to three digits, with or without ``.0``. An unusable value
+    gives null; an older version never takes its place.
+    """
+    visible = upsert_cells(padded_keys(cells), padded_keys(puts)).where(F.col("rowkey").rlike(STUDENT_KEY))
+    rows = cells_to_rows(visible, STUDENT_COLUMNS, family="info")
+    sex = F.lower(F.trim("sex"))
+    age = F.regexp_extract(F.trim("age"), r"\A([0-9]{1,3})(\.0)?\z", 1)
+    typed = rows.withColumns({"age": age.try_cast("int"), "sex": F.when(sex.isin(SEXES["M"]), "M").when(sex.isin(SEXES["F"]), "F")})
+    return typed.select(F.substring("rowkey", 2, STUDENT_DIGITS).cast("bigint").alias("sno"), *STUDENT_COLUMNS)
+
+
+def student_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the profile store, with the batch of puts, as a clean table of students."""
+    target = new_run_dir(spark, "students")
+    student_records(profile_cells(spark, data_dir), profile_puts(spark, data_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+_MIGRATED = f"""SELECT DISTINCT CASE WHEN regexp_full_match(rowkey, 'ts[0-9]+')
+    THEN 's' || lpad(CAST(CAST(substr(rowkey, 3) AS HUGEINT) + {FIRST_STUDENT} AS VARCHAR), {STUDENT_DIGITS}, '0')
+    ELSE rowkey END AS rowkey, family, qualifier, ts, value"""
+
+STUDENT_SQL = f"""
+WITH visible AS (
+  SELECT * FROM (SELECT *, 0 AS is_put FROM ({_MIGRATED} FROM profile_cells) UNION ALL SELECT *, 1 FROM ({_MIGRATED} FROM profile_puts))
+  QUALIFY row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY ts DESC, is_put DESC, value DESC) = 1),
+wide AS (SELECT rowkey, {", ".join(f"max(value) FILTER (qualifier = '{c}') AS {c}" for c in STUDENT_COLUMNS)}
+         FROM visible WHERE family = 'info' AND regexp_full_match(rowkey, 's[0-9]{{12}}') GROUP BY rowkey)
+SELECT CAST(substr(rowkey, 2) AS BIGINT) AS sno, name,
+       CASE WHEN regexp_full_match(trim(age, ' '), '[0-9]{{1,3}}([.]0)?') THEN CAST(CAST(trim(age, ' ') AS DOUBLE) AS INTEGER) END AS age,
+       CASE WHEN lower(trim(sex, ' ')) IN ('man', 'men', 'male', 'm') THEN 'M'
+            WHEN lower(trim(sex, ' ')) IN ('woman', 'women', 'female', 'f') THEN 'F' END AS sex, city, email, phone
+FROM wide
+"""
