@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.llm.line_dedup import UNSPACED
 from tablekit.llm.texts import map_texts
 
 SYMBOLS = "#*$%&|<>"
@@ -28,11 +29,13 @@ COMMON_WORDS = frozenset(
     "der die das und von zu den mit ist im nicht ein eine auf für dem sich "
     "el los las que y por con una su para se del al como más".encode().split()
 )
-SENTENCE_END = re.compile(r"[.!?:\"'»”)]\s*$")
+#: Thai to Lao, Burmese and Khmer end sentences without a mark.
+SENTENCE_END = re.compile(r"[.!?:\"'»”)。！？…」』\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]\s*$")
+UNSPACED_LETTERS = re.compile(f"[{UNSPACED}]+")
 BAD, ABSTAIN, GOOD = 0, 1, 2
 NEVER = float("-inf")
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_common long, n_distinct long, n_ended_lines long, n_lines long"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_common long, n_distinct long, n_ended_lines long, n_lines long, n_unspaced long"
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -50,10 +53,12 @@ def measure(text: str | None) -> tuple[int, ...]:
             if counts[window] > 1:
                 repeated += i + 3 - max(i, until)
                 until = i + 3
+    word_chars = len(text) - sum(map(text.count, SPACES))
+    unspaced = sum(map(len, UNSPACED_LETTERS.findall(text))) if word_chars > 10 * n else 0  # only there it matters
     return (
-        n, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), len(worded) - len(set(worded)), repeated,
+        n, word_chars, sum(map(text.count, SYMBOLS)), len(worded) - len(set(worded)), repeated,
         len(data) - len(data.translate(None, UPPER)), sum(map(COMMON_WORDS.__contains__, words)), len(set(words)),
-        sum(SENTENCE_END.search(line[-8:]) is not None for line in worded), len(worded),
+        sum(SENTENCE_END.search(line[-8:]) is not None for line in worded), len(worded), unspaced,
     )
 
 
@@ -62,6 +67,11 @@ def too_little(m: dict) -> bool:
     return m["n_words"] < 50 or 100 * m["n_repeat_words"] > 50 * m["n_words"]
 
 
+def too_little_in_any_script(m: dict) -> bool:
+    """The same, but three letters of a script without spaces count as a word."""
+    return too_little(m | {"n_words": m["n_words"] + m["n_unspaced"] // 3})
+
+
 #: No rule is taken to be worse than chance, nor to be beyond doubt, however common its votes are.
 ACCURACIES = 0.55, 0.95
 #: For each rule: what it measures, up to where that speaks for good quality, and from where on for bad. Most rules only
@@ -72,7 +82,7 @@ RULES: dict[str, tuple[Callable[[dict], float], float, float]] = {
     "repeated passages": (lambda m: m["n_repeat_words"] / m["n_words"], NEVER, 0.3),
     "repeated lines": (lambda m: m["n_dup_lines"] / m["n_lines"], NEVER, 0.45),
     "few distinct words": (lambda m: -m["n_distinct"] / min(m["n_words"], 200), NEVER, -0.2),
-    "word length": (lambda m: abs(m["word_chars"] / m["n_words"] - 6), NEVER, 12),
+    "word length": (lambda m: abs((m["word_chars"] - m["n_unspaced"]) / m["n_words"] - 6), NEVER, 12),
     "common words": (lambda m: -m["n_common"] / m["n_words"], -0.08, -NEVER),
     "unfinished lines": (lambda m: -m["n_ended_lines"] / m["n_lines"], NEVER, -0.1),
 }
@@ -143,12 +153,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text ``judge_quality`` keeps."""
+    """The rows of ``docs``, with all their columns, whose text is long enough and more likely good than bad.
+
+    Scripts without spaces between words are judged as fairly as others. Null and empty texts go; repeated rows stay.
+    """
     qualities, names, at = learn_qualities(docs, id_col, text_col), [part.split()[0] for part in MEASURES.split(", ")], docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (dict(zip(names, measure(text.as_py()), strict=True)) for text in batch.column(at))
-            yield batch.filter(pa.array([not too_little(m) and qualities.get(votes(m), 0.5) >= 0.5 for m in found], pa.bool_()))
+            yield batch.filter(pa.array([not too_little_in_any_script(m) and qualities.get(votes(m), 0.5) >= 0.5 for m in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

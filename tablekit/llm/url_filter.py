@@ -105,7 +105,8 @@ LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 def rule_keys(host: str, path: str, longest: int) -> Iterator[str]:
     """Every rule that would fit the url: a domain that holds the host, and a folder that holds the path; longest first."""
     folders = [path[: i + 1] for i, c in enumerate(path[:longest]) if c == "/"] if path.startswith("/") else []
-    domains, at = [host], host.find(".")
+    first = max(0, len(host) - longest)  # longer domains fit no rule, however long the host is
+    domains, at = [host] if first == 0 else [], host.find(".", max(0, first - 1))
     while at >= 0:
         domains.append(host[at + 1 :])
         at = host.find(".", at + 1)

@@ -92,6 +92,12 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), table).count() == 0
 
 
+def test_rules_for_very_long_hosts():
+    keys = lambda host, longest: list(url_filter.rule_keys(host, "/en/x/", longest))
+    assert keys("a.b.com", 8) == ["a.b.com/", "com/en/", "b.com/", "com/"]
+    assert keys("a." * 100_000 + "com", 7) == ["com/en/", "a.com/", "com/"]
+
+
 def test_cascade_is_exact_for_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "BITS_PER_KEY", 3)  # many false positives, so several levels
     keys = [f"host{i}.example/" for i in range(3000)]

@@ -126,3 +126,13 @@ def test_trie_join_finds_every_near_pair(spark):
 def test_groups_of_odd_rows(no_docs, odd_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
     assert simhash.near_duplicates(odd_docs).count() == odd_docs.count()
+
+
+def test_scripts_without_spaces_are_kept(spark):
+    """Made-up texts: long ones in Chinese and Thai, short ones, and one of a single endless word."""
+    chinese = "\n".join(f"这是第{i}行文字，说的是不同的事情，每一行都写得很清楚。" for i in range(20))
+    thai = "\n".join(f"นี่คือข้อความบรรทัดที่{i}ซึ่งเล่าเรื่องราวที่แตกต่างกันออกไป" for i in range(20))
+    texts = {1: chinese, 2: thai, 3: chinese[:60], 4: "x" * 2000, 5: None, 6: ""}
+    table = spark.createDataFrame([(i, text, i) for i, text in texts.items()], "doc_id long, text string, n_words int")
+    assert {row["doc_id"] for row in quality.keep_good(table).collect()} == {1, 2}
+    assert not any(row["kept"] for row in quality.judge_quality(table).collect())
