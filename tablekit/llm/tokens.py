@@ -2,14 +2,16 @@
 
 Pre-tokenized BPE never merges across a space that stands before a visible character, nor between a word's letters and
 the punctuation after it. So the ids of a text are the ids of its pieces in order. Most pieces of a corpus repeat, and
-looking them up costs far less than encoding them.
+looking them up costs far less than encoding them. An unseen word of letters alone goes straight to the tokenizer's model,
+since splitting it first would cost more than encoding it.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -22,13 +24,23 @@ TAIL = '.,;:!?%&$#*|)"-'
 KEPT_BYTES, PIECE_BYTES = 160 << 20, 190
 #: Longer words are rare, and keeping them would cost much memory.
 KEPT_LENGTH = 48
-#: Unseen words that are encoded in one call.
-JOINED_WORDS = 500
 
 
-def all_letters(word: str) -> bool:
-    """Whether a word is still made of letters alone when a tokenizer has normalized it."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+class Letters(dict):
+    """What a tokenizer's model gets for each letter's code point; a space where the letter doesn't stay in its word."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def split(self, text: str) -> list[str]:
+        normal = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(normal)]
+
+    def __missing__(self, code: int) -> str:
+        pieces = self.split(f"a{chr(code)}a")
+        self[code] = pieces[0][1:-1] if len(pieces) == 1 else " "
+        return self[code]
 
 
 class PieceEncoder(dict):
@@ -41,61 +53,56 @@ class PieceEncoder(dict):
         self.old: dict[str, bytes] = {}
         self.size = 0
         self.tokenizer = Tokenizer.from_file(path)
-        self.short_tail = lru_cache(maxsize=100_000)(self.whole)
+        self.model = self.tokenizer.model
+        self.letters = Letters(self.tokenizer)
+        self.space = self.letters.split(" a")[0][:-1]
+        self.line_end = self.whole("\n")
+        self.short_tail = lru_cache(maxsize=100_000)(self.unseen_tail)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        first, last = np.zeros((2, max(vocabulary.values()) + 1), bool)
-        for token, i in vocabulary.items():
-            first[i], last[i] = token.startswith("Ġ"), token.endswith("</w>")
-        self.first, self.last = (None, last) if last.any() else (first, None)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def word(self, text: str, before: str) -> bytes | None:
+        """The ids of a word with punctuation after it, if it has letters alone; other signs may merge with the tail."""
+        word = text.rstrip(TAIL)
+        if not word.isalpha() or not (word.isascii() or is_normalized("NFC", word)):
+            return None
+        letters = word.translate(self.letters)
+        if " " in letters:
+            return None
+        ids = [token.id for token in self.model.tokenize(before + letters)]
+        found = pack(f"<{len(ids)}I", *ids)
+        return found if len(word) == len(text) else found + self.tail(text[len(word) :])
+
+    def unseen_tail(self, text: str) -> bytes:
+        after_line = self.word(text[1:], "") if text[0] == "\n" else None
+        return self.whole(text) if after_line is None else self.line_end + after_line
+
     def tail(self, text: str) -> bytes:
-        return self.short_tail(text) if len(text) <= KEPT_LENGTH else self.whole(text)
+        """The ids of what follows a word: punctuation, or the end of a line and what comes after it."""
+        return self.short_tail(text) if len(text) <= KEPT_LENGTH else self.unseen_tail(text)
 
     def keep(self, piece: str, ids: bytes) -> None:
+        if self.size > KEPT_BYTES:
+            self.old = dict(self)
+            self.clear()
+            self.size = 0
         self[piece] = ids
         self.size += PIECE_BYTES + 2 * len(piece) + len(ids)
 
-    def learn(self, parts: set[str]) -> None:
-        """Encode the unseen words among a text's unseen parts, many in one call."""
-        unseen = {part.rstrip(TAIL) for part in parts}
-        unseen = [word for word in unseen if word not in self and word not in self.old and len(word) <= KEPT_LENGTH and all_letters(word)]
-        if self.size > KEPT_BYTES:
-            self.age()
-        for at in range(0, len(unseen), JOINED_WORDS):
-            words = unseen[at : at + JOINED_WORDS]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.last[ids]) + 1 if self.first is None else np.append(np.flatnonzero(self.first[ids])[1:], len(ids))
-            if len(ends) == len(words):  # else a letter unknown to the tokenizer; its word is encoded when looked up
-                flat, start = ids.tobytes(), 0
-                for word, end in zip(words, (ends * 4).tolist(), strict=True):
-                    self.keep(word, flat[start:end])
-                    start = end
-
-    def age(self) -> None:
-        self.old = dict(self)
-        self.clear()
-        self.size = 0
-
     def __missing__(self, piece: str) -> bytes:
-        if piece in self.old:
-            ids = self.old[piece]
-            self.keep(piece, ids)
-            return ids
-        if not PIECE_START.match(" " + piece[:1]):
-            raise ValueError("white space at the start of a piece")
-        line = piece.find("\n")
-        if line > 0 and not piece[line - 1].isspace() and PIECE_START.match(" " + piece[line + 1 : line + 2]):
-            return self[piece[:line]] + self.tail(piece[line:])  # a single line end between visible characters
-        word = piece.rstrip(TAIL)
-        known = self.get(word, self.old.get(word)) if all_letters(word) else None  # other signs may merge with the tail
-        ids = self.whole(" " + piece) if known is None else known + self.tail(piece[len(word) :])
+        ids = self.old.get(piece)
+        if ids is None:
+            ids = self.word(piece, self.space)
+        if ids is None:
+            if not PIECE_START.match(" " + piece[:1]):
+                raise ValueError("white space at the start of a piece")
+            line = piece.find("\n")
+            if line > 0 and not piece[line - 1].isspace() and PIECE_START.match(" " + piece[line + 1 : line + 2]):
+                return self[piece[:line]] + self.tail(piece[line:])  # a single line end between visible characters
+            ids = self.whole(" " + piece)
         if len(piece) <= KEPT_LENGTH:
-            if self.size > KEPT_BYTES:
-                self.age()
             self.keep(piece, ids)
         return ids
 
@@ -106,12 +113,8 @@ class PieceEncoder(dict):
         if any(token in text for token in self.special):
             return self.whole(text)
         first, *parts = text.split(" ")
-        ids = list(map(self.get, parts))
-        unseen = [at for at, known in enumerate(ids) if known is None]
-        self.learn({parts[at] for at in unseen})
         try:
-            for at in unseen:
-                ids[at] = self[parts[at]]
+            ids = list(map(self.__getitem__, parts))
         except ValueError:
             first, *parts = PIECE_START.split(text)
             ids = map(self.__getitem__, parts)

@@ -44,6 +44,17 @@ def test_one_encoder_for_many_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_letters_of_all_scripts(name):
+    """Random letters beside combining marks, digits, punctuation and line ends."""
+    encoder, whole, draw = PieceEncoder(path(name)), Tokenizer.from_file(path(name)), random.Random(4)
+    letters, others = [chr(code) for code in range(0x30000) if chr(code).isalpha()], [*map(chr, range(0x300, 0x370)), *" .,\n'-1"]
+    for _ in range(5000):
+        common = draw.random() < 0.7
+        text = "".join(draw.choice(letters[:3000] if common else letters) if draw.random() < 0.7 else draw.choice(others) for _ in range(20))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_encoder_keeps_bounded_memory(monkeypatch):
     monkeypatch.setattr(tokens, "KEPT_BYTES", 20_000)
     encoder, whole = PieceEncoder(path(FILES[1])), Tokenizer.from_file(path(FILES[1]))
