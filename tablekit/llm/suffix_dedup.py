@@ -8,6 +8,7 @@ Suffixes with a common gram come out side by side; their surroundings then show
 
 Tasks send one suffix for each distinct surrounding, the one of the smallest document. The others are known to be
 repeated. So a passage in a large part of all documents reaches the merge once for each run, not once for each document.
+Where it stands between different neighbours, its surroundings are many, and Spark compares their strings in a shuffle.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SLICE = 1 << 22
 GRAM_BITS = 40
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 NO_ID = -(1 << 63)
+#: Suffixes with a common gram whose strings one task compares in memory. Spark compares those of larger groups.
+GROUP = 10_000
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -242,6 +245,36 @@ def equal_strings(group: list[tuple[bytes, list[tuple[int, int, int]]]]) -> Iter
                 yield row, (at + start) * 128 + end - start
 
 
+#: What the merge finds: spans of repeated strings, or the surroundings of anchors in large groups, in which strings start
+#: from ``low`` to ``high``. ``span`` is then the anchor's position.
+FOUND = pa.schema([("row", pa.int64()), ("span", pa.int64()), ("doc_id", pa.int64()), ("around", pa.binary()), ("low", pa.int32()), ("high", pa.int32())])
+
+
+def found_spans(spans: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"row": row, "span": span} for row, span in spans], FOUND)
+
+
+def surroundings(group: list[tuple[bytes, list[tuple[int, int, int]]]]) -> pa.RecordBatch:
+    rows = []
+    for key, places in group:
+        strings = {"around": key[AFTER:-2] + key[:AFTER], "low": BEFORE - key[-2], "high": min(BEFORE, key[-1] + BEFORE - LENGTH)}
+        rows += [{"row": row, "span": at, "doc_id": doc_id} | strings for doc_id, row, at in places]
+    return pa.RecordBatch.from_pylist(rows, FOUND)
+
+
+def compare_large_groups(around: DataFrame) -> DataFrame:
+    """``row`` and ``span`` for the strings in these surroundings that a smaller document also has.
+
+    The smallest document of each string combines before the shuffle, and it is written before the join back, so Spark can
+    split the rows of a very common string.
+    """
+    starts = around.where("low <= high").select("*", F.explode(F.sequence("low", "high")).alias("start"))
+    string = F.substring(F.col("around"), F.col("start") + 1, F.lit(LENGTH)).alias("string")
+    strings = starts.select("row", "doc_id", ((F.col("span") + F.col("start") - BEFORE) * 128 + LENGTH).alias("span"), string)
+    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return strings.join(stored(first), "string").where("doc_id > first").select("row", "span")
+
+
 def repeated_spans(suspects: DataFrame, parts: int) -> DataFrame:
     """``row`` and ``span`` for the strings that a smaller document also has, from texts with their shared ``grams``."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +306,8 @@ def repeated_spans(suspects: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for run in batch.to_pylist():
                 if run["shared"] is None:
-                    yield pa.RecordBatch.from_arrays([pa.array(from_planes(run["rows"])), pa.array(from_planes(run["places"]))], ["row", "span"])
+                    rows = pa.array(from_planes(run["rows"]))
+                    yield pa.RecordBatch.from_arrays([rows, pa.array(from_planes(run["places"])), *(pa.nulls(len(rows), kind) for kind in FOUND.types[2:])], schema=FOUND)
                 else:
                     waiting.setdefault(run["part"], []).append(run)
         found: list[tuple[int, int]] = []
@@ -281,24 +315,38 @@ def repeated_spans(suspects: DataFrame, parts: int) -> DataFrame:
             runs = waiting.pop(part)
             places = [zip(*(from_planes(run[name]).tolist() for name in ("ids", "rows", "places")), strict=True) for run in runs]
             group: list = []
+            held, large = 0, False
             for shared, key, run in merge_runs([front_decode(run["shared"], run["rest"]) for run in runs]):
-                if shared >= KEY:
-                    group[-1][1].append(next(places[run]))
-                    continue
                 if shared < GRAM and group:
-                    found += equal_strings(group)
-                    group = []
-                group.append((key, [next(places[run])]))
-            found += equal_strings(group)
-            if len(found) > 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found, strict=True)], ["row", "span"])
-                found = []
+                    if large:
+                        yield surroundings(group)
+                    else:
+                        found += equal_strings(group)
+                    group, held = [], 0
+                if shared < GRAM:
+                    large = False
+                if shared >= KEY and group:
+                    group[-1][1].append(next(places[run]))
+                else:
+                    group.append((key, [next(places[run])]))
+                held += 1
+                if held > GROUP:
+                    yield surroundings(group)
+                    group, held, large = [], 0, True
+                if len(found) > 100_000:
+                    yield found_spans(found)
+                    found = []
+            if large:
+                yield surroundings(group)
+            else:
+                found += equal_strings(group)
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found, strict=True)], ["row", "span"])
+            yield found_spans(found)
 
     sent = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("shared", "rest", "ids", "rows", "places"))])
     runs = suspects.select("row", "doc_id", "text", "grams").mapInArrow(send, "part int, shared binary, rest binary, ids binary, rows binary, places binary")
-    return runs.repartition("part").mapInArrow(match, "row long, span long")
+    merged = stored(runs.repartition("part").mapInArrow(match, "row long, span long, doc_id long, around binary, low int, high int"))
+    return merged.where("around IS NULL").select("row", "span").union(compare_large_groups(merged.where("around IS NOT NULL")))
 
 
 def cut_spans(data: bytes, spans: np.ndarray) -> tuple[bytes, int]:

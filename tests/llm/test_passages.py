@@ -4,11 +4,14 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from tablekit.llm import suffix_dedup
 
 
-def test_passages_of_smaller_documents_go(docs, texts, no_docs, odd_docs):
+@pytest.mark.parametrize("group", [10_000, 3])
+def test_passages_of_smaller_documents_go(docs, texts, no_docs, odd_docs, group, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "GROUP", group)  # larger groups are compared by Spark
     size, first = suffix_dedup.LENGTH, {}
     data = {i: (texts[i] or "").encode() for i in sorted(texts)}
     for i, own in data.items():
