@@ -251,7 +251,8 @@ FOUND = pa.schema([("row", pa.int64()), ("span", pa.int64()), ("doc_id", pa.int6
 
 
 def found_spans(spans: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"row": row, "span": span} for row, span in spans], FOUND)
+    columns = [pa.array(column, pa.int64()) for column in zip(*spans, strict=True)]
+    return pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(spans), kind) for kind in FOUND.types[2:])], schema=FOUND)
 
 
 def surroundings(group: list[tuple[bytes, list[tuple[int, int, int]]]]) -> pa.RecordBatch:
