hr_json_staff_links: compare each pair of similar names once, and only if it can match

Symptom: The query spent nearly all its CPU time comparing names that have little in common.
Evidence: Two stages ran the same candidate join and took 426 of about 430 CPU seconds at the larger size. Each candidate was compared as two arrays of strings, at every letter pair where it met.
Fix: Candidates are dropped early if the rest of either name can't hold enough common letter pairs. The others are compared as numbers, once, and the best matches are picked with a rank and shared by both lookups.
Effect: at 1 GB of input CPU 1064 -> 362 s, shuffle 0.28 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 81 -> 6 s, peak JVM execution memory of a task 106 -> 107 MB; at 6 GB of input CPU 1535 -> 670 s, shuffle 1.09 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.40 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 1114 -> 318 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 71 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -17,6 +17,11 @@ def letter_pairs(text: Column) -> Column:
     return F.when(F.length(text) > 1, pairs).otherwise(F.array().cast("array<string>"))
 
 
+def as_number(pair: Column) -> Column:
+    """A letter pair's bytes, eight at most, as a number. Spark intersects arrays of numbers many times faster than arrays of strings."""
+    return F.conv(F.hex(pair), 16, -10).cast("bigint")
+
+
 def similar_texts(left: DataFrame, right: DataFrame, col: str, least: float) -> DataFrame:
     """Pairs ``left_text``, ``right_text`` of distinct texts in ``col`` whose letter pairs are alike, with their ``similarity``.
 
@@ -26,21 +31,29 @@ def similar_texts(left: DataFrame, right: DataFrame, col: str, least: float) ->
     """
     if not 0 < least <= 1:
         raise ValueError("least must be above 0 and at most 1")
-    texts = left.select(F.col(col).alias("text"), F.lit("left").alias("side")).union(right.select(F.col(col).alias("text"), F.lit("right").alias("side")))
-    parts = texts.distinct().select("side", "text", F.explode(letter_pairs(F.col("text"))).alias("part"))
-    counts = parts.groupBy("part").agg(F.count("*").alias("n"))
+
+    def parts_of(texts: DataFrame) -> DataFrame:
+        distinct = texts.select(F.col(col).alias("text")).where("text IS NOT NULL").distinct()
+        return distinct.select("text", F.explode(letter_pairs(F.col("text"))).alias("pair")).select("text", as_number(F.col("pair")).alias("part"))
+
+    parts = {"left": parts_of(left), "right": parts_of(right)}
+    counts = parts["left"].union(parts["right"]).groupBy("part").agg(F.count("*").alias("n"))
     rarest_first = F.array_sort(F.collect_list(F.struct("n", "part")))["part"]
-    sets = parts.join(counts, "part").groupBy("side", "text").agg(rarest_first.alias("parts"))
-    size = F.size("parts")
-    kept = (size - F.ceil(size * least - 1e-9) + 1).cast("int")  # a rounding error must not shorten it
-    prefixes = sets.select("side", "text", "parts", F.explode(F.slice("parts", F.lit(1), kept)).alias("part"))
 
-    def side(name: str) -> DataFrame:
-        return prefixes.where(F.col("side") == name).select("part", F.col("text").alias(f"{name}_text"), F.col("parts").alias(f"{name}_parts"))
+    def prefixes(side: str) -> DataFrame:
+        sets = parts[side].join(counts, "part").groupBy("text").agg(rarest_first.alias("parts"))
+        size = F.size("parts")
+        kept = (size - F.ceil(size * least - 1e-9) + 1).cast("int")  # a rounding error must not shorten it
+        return sets.select(
+            F.col("text").alias(f"{side}_text"), F.col("parts").alias(f"{side}_parts"), F.posexplode(F.slice("parts", F.lit(1), kept)).alias(f"{side}_at", "part")
+        )
 
-    both = F.size(F.array_intersect("left_parts", "right_parts"))
     sizes = F.size("left_parts"), F.size("right_parts")
-    alike = F.least(*sizes) >= F.greatest(*sizes) * least - 1e-9
-    met = side("left").join(side("right"), "part").where(alike)
+    needed = (sizes[0] + sizes[1]) * (least / (1 + least)) - 1e-9
+    # Where two sets first meet, all they share is from there on. Few candidates have enough left, and only those are compared.
+    enough_left = F.least(sizes[0] - F.col("left_at"), sizes[1] - F.col("right_at")) >= needed
+    shared = F.array_intersect("left_parts", "right_parts")
+    both = F.size(shared)
+    met = prefixes("left").join(prefixes("right"), "part").where(enough_left & (both >= needed) & (F.get(shared, F.lit(0)) == F.col("part")))
     scored = met.select("left_text", "right_text", (both / (sizes[0] + sizes[1] - both)).alias("similarity"))
-    return scored.where(F.col("similarity") >= least).distinct()
+    return scored.where(F.col("similarity") >= least)

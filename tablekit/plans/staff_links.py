@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.similarity import similar_texts
@@ -28,8 +28,10 @@ def link_staff(records: DataFrame, staff: DataFrame, least: float = LEAST_SIMILA
     named = records.withColumn("name", plain_name(F.col("name")))
     people = staff.select("empno", F.col("deptno").cast("bigint").alias("dep_id"), plain_name(F.col("ename")).alias("name"))
     pairs = similar_texts(named, people, "name", least)
-    best = pairs.groupBy("left_text").agg(F.max("similarity").alias("similarity"))
-    rows = pairs.join(best, ["left_text", "similarity"]).join(people, F.col("right_text") == F.col("name")).select(
+    most_similar = Window.partitionBy("left_text").orderBy(F.desc("similarity"))
+    # The two lookups below share this shuffle for the join with the staff; otherwise each would compare all names.
+    best = pairs.withColumn("place", F.rank().over(most_similar)).where("place = 1").drop("place").repartition("right_text")
+    rows = best.join(people, F.col("right_text") == F.col("name")).select(
         F.col("left_text").alias("name"), "similarity", "dep_id", "empno"
     )
     per_department = rows.groupBy("name", "similarity", "dep_id").agg(F.count("*").alias("n"), F.min("empno").alias("empno"))
