streamed_salary_check: shuffle drop lines once instead of lines and typed records

Symptom: Building the employee history shuffled far more data than the query reads.
Evidence: The search for each day's last record carried every line twice: as text and as a typed record. Dealing the typed records by employee then moved them again.
Fix: Only the line travels. It is typed after the last record of the day is found and dealt to its employee's task.
Effect: at 1 GB of input CPU 573 -> 527 s, shuffle 3.04 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 404 -> 470 MB; at 6 GB of input CPU 2044 -> 1874 s, shuffle 18.79 -> 12.05 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.29 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 843 -> 541 MB; with hot keys, at 1 GB of input CPU 517 -> 514 s, shuffle 3.03 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -20,18 +20,20 @@ def latest_daily_records(drops: DataFrame, arrivals: DataFrame) -> DataFrame:
     The business day stands in the file name. A file arrived at its first
     notice for that day, or at midnight UTC if it has none. Ties go to the
     greater file name, line number and line. The maximum combines before the
-    shuffle, so it doesn't matter how often a record is delivered.
+    shuffle, so it doesn't matter how often a record is delivered. Shuffles carry
+    lines, which are smaller than typed records. The result is dealt by employee.
     """
     place = ["drop_day", "file_name", "line_no", "line"]
     records = parse_delimited(drop_empty_lines(drops, "line"), EMPLOYEE_FIELDS, col="line", split="java", arity="drop", keep=place)
     notices = arrivals.groupBy("file_name", "drop_day").agg(F.min("arrived_at").alias("arrived_at"))
     midnight = F.unix_date("drop_day").cast("bigint") * 86_400_000
     timed = records.where("empno IS NOT NULL").join(notices, ["file_name", "drop_day"], "left").select(
-        "empno", F.to_date(F.regexp_extract("file_name", "emp_([0-9]{8})", 1), "yyyyMMdd").alias("business_day"),
+        F.col("empno").alias("employee"), F.to_date(F.regexp_extract("file_name", "emp_([0-9]{8})", 1), "yyyyMMdd").alias("business_day"),
         F.struct(F.coalesce("arrived_at", midnight).alias("arrived_at"), "file_name", "line_no", "line").alias("arrival"),
-        F.struct(*RECORD_COLUMNS[1:]).alias("record"),
     )
-    return timed.groupBy("empno", "business_day").agg(F.max_by("record", "arrival").alias("record")).select("empno", "business_day", "record.*")
+    latest = timed.groupBy("employee", "business_day").agg(F.max("arrival").alias("arrival")).select("employee", "business_day", "arrival.line")
+    typed = parse_delimited(latest.repartition("employee"), EMPLOYEE_FIELDS, col="line", split="java", arity="drop", keep=["employee", "business_day"])
+    return typed.select(F.col("employee").alias("empno"), "business_day", *RECORD_COLUMNS[1:])
 
 
 def employee_history(drops: DataFrame, arrivals: DataFrame) -> DataFrame:
