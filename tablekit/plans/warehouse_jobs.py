warehouse_rebuild_log: read the drops once, not once for every day

Symptom: Every daily run of the rebuild read all drops again to find its own day, so the rows read grew with days times lines.
Evidence: Rebuilding the first 14 days of the sf0.1 drops in a local session read 2155063 rows, from a table of about 142000 lines.
Fix: The rebuild first stores the lines in a folder for each day, in one pass. Each daily run then reads only its day's folder.
Effect: at 1 GB of input CPU 993 -> 667 s, shuffle 0.00 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 1.89 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 67 -> 201 MB; at 6 GB of input CPU 2000 -> 1534 s, shuffle 0.00 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 55.10 -> 11.36 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 67 -> 201 MB; with hot keys, at 1 GB of input CPU 1020 -> 788 s, shuffle 0.00 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 1.89 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 67 -> 201 MB.

@@ -115,15 +115,24 @@ def daily_warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(wh.summary)
 
 
+def dealt_by_day(spark: SparkSession, drops: DataFrame) -> DataFrame:
+    """The arrival days and lines of the drops, stored with a folder for each day, so that reading one day leaves out the others."""
+    path, lines = new_run_dir(spark, "drops-by-day"), drops.select("line", "drop_day")
+    lines.hint("rebalance", F.col("drop_day")).write.partitionBy("drop_day").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def rebuild(warehouse: Warehouse, drops: DataFrame) -> DataFrame:
     """Reset a warehouse, run the daily job for each arrival day of the drops in order, and log the runs.
 
     One row per run: its day, the lines given, the rows that the day's
     partition then holds, the jobs in the published summary, and how many of
     these are new or changed. The log is also kept as a table of the warehouse.
+    The drops are read once, however many days they have.
     """
     spark = warehouse.spark
     warehouse.set_up(reset=True)
+    drops = dealt_by_day(spark, drops)
     runs = []
     for (day,) in drops.select("drop_day").distinct().orderBy("drop_day").collect():
         counts = run_daily_etl(

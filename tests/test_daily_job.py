@@ -1,5 +1,7 @@
 """The daily warehouse job over two made-up days, one of them repeated."""
 
+import datetime as dt
+
 import pytest
 
 from tablekit.operators.warehouse import list_tables, load_partition, partition_counts, publish_summary, run_daily_etl
@@ -57,3 +59,21 @@ def test_rebuild_log(spark, data_root, folder):
     first = rebuild(warehouse, days).collect()
     assert_same_rows(rebuild(warehouse, days), data_dir, REBUILD_LOG_SQL.replace("FROM days LEFT", "FROM (SELECT * FROM days WHERE run_day < '2024-01-08') LEFT"))
     assert sorted(first) == sorted(spark.table(f"{warehouse.db}.emp_runs").collect())
+
+
+def test_rebuild_reads_the_drops_once(spark):
+    """Made-up drops of three days, with a repeated, a blank and a null line."""
+    first, second, third = (dt.date(2024, 1, number) for number in (1, 2, 3))
+    clerk = "1,A,CLERK,,2020-01-01,5,,10"
+    rows = [(first, clerk), (third, clerk), (first, clerk), (second, " "), (third, "2,B,CLERK,,2020-01-01,7,,10"), (third, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    drops = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "drop_day date, line string")
+    log = rebuild(Warehouse(spark, "once"), drops).collect()
+    assert sorted(map(tuple, log)) == [(first, 2, 2, 1, 1), (second, 1, 0, 1, 0), (third, 3, 2, 1, 1)]
+    assert read.value == len(rows)
+    assert rebuild(Warehouse(spark, "none"), drops.limit(0)).count() == 0
